@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkweave.operators.edges import adjacency, vertex_set
+from linkweave.operators.edges import adjacency, symmetric_edges, vertex_set
 from linkweave.session import run_folder
 
 log = logging.getLogger(__name__)
@@ -185,7 +185,12 @@ def label_components(
         raise ValueError("checkpoint_every must be at least 1")
     folder = checkpoint_dir or run_folder(spark, "components")
 
-    neighbours = adjacency(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    # The symmetric edge list is written once, so every round plans against a
+    # plain file scan rather than the (possibly long) plan that produced it.
+    edge_path = f"{folder}/edges"
+    symmetric_edges(edges).write.mode("overwrite").parquet(edge_path)
+    sym = spark.read.parquet(edge_path)
+    neighbours = sym.where(F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
     start = latest_checkpoint(spark, folder) if resume else None
     if start:
         round_no, path = start
@@ -193,7 +198,9 @@ def label_components(
         labels = spark.read.parquet(path).select("vertex", "component", "settled")
     else:
         round_no = 0
-        labels = initial_labels(edges).withColumn("settled", F.lit(0))
+        labels = sym.select(
+            F.col("src").alias("vertex"), F.col("src").alias("component"), F.lit(0).alias("settled")
+        ).distinct()
     senders = labels
     first_round = round_no + 1
     changes: list[int] = []

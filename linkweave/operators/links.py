@@ -92,17 +92,22 @@ def resolved_targets(targets: DataFrame, hop: DataFrame, namespace: int = ARTICL
 
 
 def resolved_link_bag(
-    pagelinks: DataFrame, targets: DataFrame, hop: DataFrame, namespace: int = ARTICLE_NAMESPACE
+    pagelinks: DataFrame,
+    targets: DataFrame,
+    hop: DataFrame,
+    namespace: int = ARTICLE_NAMESPACE,
+    drop_self: bool = True,
 ) -> DataFrame:
     """Resolved ``(src, dst)`` links with repeats kept and self-links dropped.
 
     Deduplicating is left to the consumer, which usually aggregates anyway.
+    With ``drop_self=False`` links whose ends resolve to the same page stay.
     """
     rt = resolved_targets(targets, hop, namespace)
     pl = pagelinks.select("pl_from", "pl_target_id").where(F.col("pl_from").isNotNull())
     with_dst = pl.join(rt, F.col("pl_target_id") == F.col("lt_id")).select("pl_from", "dst")
-    resolved = _resolve(with_dst, "pl_from", hop, "src")
-    return resolved.select("src", "dst").where(F.col("src") != F.col("dst"))
+    resolved = _resolve(with_dst, "pl_from", hop, "src").select("src", "dst")
+    return resolved.where(F.col("src") != F.col("dst")) if drop_self else resolved
 
 
 def distinct_links(bag: DataFrame) -> DataFrame:
