@@ -66,6 +66,13 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str)
 
     The declared ``schema`` fixes column order and types; a field missing from
     every record comes back as a null column. Malformed files raise an error
-    instead of yielding null rows.
+    instead of yielding null rows. Files are found recursively under ``path``
+    and folder names are not read as columns.
     """
-    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    return (
+        spark.read.schema(schema)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
