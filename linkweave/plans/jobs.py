@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 CHECKPOINT_EVERY = 3
 MAX_ROUNDS = 1000
 
+PARQUET_ROUNDTRIP_SQL = """
+SELECT page_id, page_title, page_namespace, page_content_model, page_is_redirect FROM page"""
+JSON_LINES_ROUNDTRIP_SQL = "SELECT lt_id, lt_title, lt_namespace FROM linktarget"
+
 
 def run_mutual_links(spark: SparkSession, root: str, ws: Workspace) -> DataFrame:
     """Compute mutual links from the tables under ``root``, store them, return the stored copy."""
