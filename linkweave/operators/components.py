@@ -21,12 +21,14 @@ Scale notes:
   the join, where adaptive execution splits skewed partitions; the per-vertex
   minimum combines map-side before its shuffle. No component is ever gathered
   into one task.
-* **Lineage and failures.** Each round is persisted (memory, spilling to disk)
-  and every ``checkpoint_every`` rounds the labels are written to
+* **Lineage and failures.** The symmetric edge list is written once per run.
+  Each round is persisted (memory, spilling to disk) and every
+  ``checkpoint_every`` rounds the labels are written to
   ``<checkpoint_dir>/iteration_<n>`` on shared storage and read back, which
   bounds both the plan size and the recomputation after a lost executor. A
   small manifest records each checkpoint only after it is fully written, so a
-  restarted job resumes from the latest complete one.
+  restarted job resumes from the latest complete one. The final labels are
+  written too, so the returned table holds no cache.
 """
 
 from __future__ import annotations
@@ -244,6 +246,12 @@ def label_components(
             warnings.warn(message, RoundLimitWarning, stacklevel=2)
             break
 
+    if cached is not None:
+        # Store the final labels so the result outlives this run's cache.
+        final_path = f"{folder}/labels"
+        cached.select("vertex", "component", "settled").write.mode("overwrite").parquet(final_path)
+        cached.unpersist()
+        labels = spark.read.parquet(final_path)
     neighbours.unpersist()
     return LabelRun(labels, round_no, converged, changes, first_round, checkpoints)
 
