@@ -10,25 +10,28 @@ Scale notes:
   change last round cannot lower any neighbour; only vertices that moved send
   messages. Late rounds touch a small fraction of the edges, and adaptive
   execution can broadcast the small set of senders instead of shuffling edges.
-* **Pointer jumping.** With ``shortcut=True`` each round also replaces a label
-  by the label of the vertex it names. Labels stay ids of the same component
-  and never increase, so the fixpoint is unchanged, but long chains settle in
-  roughly logarithmically many rounds instead of one round per hop.
-  ``shortcut=False`` gives the plain rule, whose round ``k`` labels are the
-  smallest id within ``k`` hops.
+* **Hooking and pointer jumping.** With ``shortcut_labels=True`` a vertex
+  whose label moved also offers its new label to the vertex its old label
+  named, and each label is lowered to the label its vertex held in the
+  previous round. Labels stay ids of the same component and never increase,
+  so the fixpoint is unchanged, but long chains settle in a few rounds instead
+  of one round per hop. Both steps read only materialised tables, so each
+  round runs its message join once. ``shortcut_labels=False`` gives the plain rule, whose round ``k`` labels
+  are the smallest id within ``k`` hops.
 * **Hot vertices.** A hub's label is joined with all of its edges and a large
   component's label is shared by many vertices. Both sit on the big side of
   the join, where adaptive execution splits skewed partitions; the per-vertex
   minimum combines map-side before its shuffle. No component is ever gathered
   into one task.
-* **Lineage and failures.** The symmetric edge list is written once per run.
-  Each round is persisted (memory, spilling to disk) and every
-  ``checkpoint_every`` rounds the labels are written to
-  ``<checkpoint_dir>/iteration_<n>`` on shared storage and read back, which
-  bounds both the plan size and the recomputation after a lost executor. A
-  small manifest records each checkpoint only after it is fully written, so a
-  restarted job resumes from the latest complete one. The final labels are
-  written too, so the returned table holds no cache.
+* **Lineage and failures.** The symmetric edge list is written once per run
+  and every round's labels are stored on shared storage and read back, so
+  plans never grow across rounds, nothing is cached between rounds, and a
+  lost executor costs at most the current round. Every ``checkpoint_every``
+  rounds the labels go to ``<checkpoint_dir>/iteration_<n>`` (other rounds to
+  ``rounds/round_<n>``); a small manifest records each checkpoint only after
+  it is fully written, so a restarted job resumes from the latest complete
+  one. A round's changed-label count is observed while it is written, so each
+  round is a single job.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,40 +63,47 @@ def initial_labels(edges: DataFrame) -> DataFrame:
     return vertex_set(edges).select("vertex", F.col("vertex").alias("component"))
 
 
-def propagate(neighbours: DataFrame, labels: DataFrame, senders: DataFrame) -> DataFrame:
+def propagate(neighbours: DataFrame, labels: DataFrame, senders: DataFrame, hook: bool = False) -> DataFrame:
     """One round: ``(vertex, component, prev[, settled])`` with the new and previous label.
 
     ``neighbours`` holds directed ``(src, dst)`` pairs, ``labels`` every
     vertex's label and ``senders`` the labels worth sending (all of them, or
-    only those that changed last round). A ``settled`` column on ``labels``
-    (the round a label last changed) is carried through unchanged.
+    only those that changed last round). With ``hook`` a sender that moved
+    from label ``p`` to ``c`` also offers ``c`` to vertex ``p``: both name
+    vertices of one component, so ``p`` may adopt the smaller id. A
+    ``settled`` column on ``labels`` (the round a label last changed) is
+    carried through unchanged.
     """
     extra = ["settled"] if "settled" in labels.columns else []
+    nulls = [F.lit(None).cast(T.LongType()).alias("prev")] + [
+        F.lit(None).cast(T.IntegerType()).alias(c) for c in extra
+    ]
     msgs = neighbours.join(
         senders.select(F.col("vertex").alias("src"), F.col("component").alias("_msg")), "src"
-    ).select(
-        F.col("dst").alias("vertex"),
-        F.col("_msg").alias("component"),
-        F.lit(None).cast(T.LongType()).alias("prev"),
-        *[F.lit(None).cast(T.IntegerType()).alias(c) for c in extra],
-    )
+    ).select(F.col("dst").alias("vertex"), F.col("_msg").alias("component"), *nulls)
     own = labels.select("vertex", "component", F.col("component").alias("prev"), *extra)
-    return (
-        own.unionByName(msgs)
-        .groupBy("vertex")
-        .agg(
-            F.min("component").alias("component"),
-            F.min("prev").alias("prev"),
-            *[F.max(c).alias(c) for c in extra],
+    candidates = own.unionByName(msgs)
+    if hook and "prev" in senders.columns:
+        offers = senders.where(F.col("prev").isNotNull() & (F.col("component") < F.col("prev"))).select(
+            F.col("prev").alias("vertex"), "component", *nulls
         )
+        candidates = candidates.unionByName(offers)
+    return candidates.groupBy("vertex").agg(
+        F.min("component").alias("component"),
+        F.min("prev").alias("prev"),
+        *[F.max(c).alias(c) for c in extra],
     )
 
 
-def shortcut(labels: DataFrame) -> DataFrame:
-    """Replace each label by the smaller of itself and the label of the vertex it names."""
-    named = labels.select(F.col("vertex").alias("_named"), F.col("component").alias("_named_label"))
-    rest = [c for c in labels.columns if c not in ("vertex", "component")]
-    return labels.join(named, F.col("component") == F.col("_named"), "left").select(
+def shortcut(state: DataFrame, named: DataFrame) -> DataFrame:
+    """Lower each label to the label its vertex held in ``named`` (pointer jumping).
+
+    ``named`` is a ``(vertex, component)`` table of earlier labels, already
+    materialised, so the round's new state is read only once.
+    """
+    n = named.select(F.col("vertex").alias("_named"), F.col("component").alias("_named_label"))
+    rest = [c for c in state.columns if c not in ("vertex", "component")]
+    return state.join(n, F.col("component") == F.col("_named"), "left").select(
         "vertex",
         F.least(F.col("component"), F.coalesce(F.col("_named_label"), F.col("component"))).alias("component"),
         *rest,
@@ -207,36 +217,37 @@ def label_components(
     first_round = round_no + 1
     changes: list[int] = []
     checkpoints: list[str] = []
-    cached: DataFrame | None = None
     converged = False
 
     while True:
         round_no += 1
-        state = propagate(neighbours, labels, senders)
+        state = propagate(neighbours, labels, senders, hook=shortcut_labels)
         if shortcut_labels:
-            state = shortcut(state)
+            state = shortcut(state, labels)
         moved = F.col("component") != F.col("prev")
         state = state.select(
             "vertex",
             "component",
+            "prev",
             moved.alias("moved"),
             F.when(moved, F.lit(round_no)).otherwise(F.col("settled")).alias("settled"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        n_changed = state.where("moved").count()
-        changes.append(n_changed)
-        log.info("components round %d: %d labels changed", round_no, n_changed)
+        )
+        # One job per round computes the labels, stores them and counts the
+        # moved ones; the next round plans against the stored copy only.
+        seen = Observation(f"components_round_{round_no}")
+        state = state.observe(seen, F.count_if(F.col("moved")).alias("n_changed"))
         if round_no % checkpoint_every == 0:
-            written = _write_checkpoint(spark, state, folder, round_no)
+            state = _write_checkpoint(spark, state, folder, round_no)
             checkpoints.append(f"{folder}/iteration_{round_no}")
-            state.unpersist()
-            state_next = written
         else:
-            state_next = state
-        if cached is not None:
-            cached.unpersist()
-        cached = state if state_next is state else None
-        labels = state_next.select("vertex", "component", "settled")
-        senders = state_next.where("moved").select("vertex", "component")
+            path = f"{folder}/rounds/round_{round_no}"
+            state.write.mode("overwrite").parquet(path)
+            state = spark.read.parquet(path)
+        n_changed = int(seen.get["n_changed"])
+        changes.append(n_changed)
+        log.info("components round %d: %d labels changed", round_no, n_changed)
+        labels = state.select("vertex", "component", "settled")
+        senders = state.where("moved").select("vertex", "component", "prev")
         if n_changed == 0:
             converged = True
             break
@@ -246,14 +257,8 @@ def label_components(
             warnings.warn(message, RoundLimitWarning, stacklevel=2)
             break
 
-    if cached is not None:
-        # Store the final labels so the result outlives this run's cache.
-        final_path = f"{folder}/labels"
-        cached.select("vertex", "component", "settled").write.mode("overwrite").parquet(final_path)
-        cached.unpersist()
-        labels = spark.read.parquet(final_path)
     neighbours.unpersist()
-    return LabelRun(labels, round_no, converged, changes, first_round, checkpoints)
+    return LabelRun(state, round_no, converged, changes, first_round, checkpoints)
 
 
 def component_depths(run: LabelRun) -> DataFrame:
