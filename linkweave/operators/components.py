@@ -165,7 +165,11 @@ def latest_checkpoint(spark: SparkSession, folder: str) -> tuple[int, str] | Non
     Partly written checkpoints have no manifest entry and are never returned.
     """
     try:
-        manifest = spark.read.schema("round int, path string").json(f"{folder}/{MANIFEST}")
+        manifest = (
+            spark.read.schema("round int, path string")
+            .option("recursiveFileLookup", "true")
+            .json(f"{folder}/{MANIFEST}")
+        )
         row = manifest.orderBy(F.col("round").desc()).first()
     except AnalysisException:
         return None
