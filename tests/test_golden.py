@@ -1,4 +1,4 @@
-"""The original job's own end-to-end case: 29 pages, 27 links, 10 mutual pairs, 4 components."""
+"""A hand-built end-to-end case: 29 pages, 27 links, 10 mutual pairs, 4 components."""
 
 from linkweave.operators import components as cc
 from linkweave.operators import links
