@@ -74,6 +74,7 @@ def test_json_array_scan_applies_schema(spark):
 def test_json_array_scan_rejects_broken_files(spark):
     folder = tempfile.mkdtemp(prefix="arr-")
     with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as fh:
+        # Deliberately truncated file, made up for the test.
         fh.write('[\n{"rd_from": 3,\n')
     with pytest.raises(Exception):
         read_json_array(spark, folder, schemas.REDIRECT).collect()
