@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.llm import chat, mixing, quality, secret_scan, sharding, sentencepiece_codec, token_counts
+from linkweave.llm import chat, lattice_model, mixing, near_duplicates, quality, secret_scan, sentencepiece_codec, sharding, token_counts, vector_duplicates
+from linkweave.llm.vocabulary import read_model
 from linkweave.sources.tables import read_table
 
 SHARDS = 40
@@ -41,9 +42,34 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def held_out(id_col: str = "doc_id"):
+    """Whether a document is in the fifth that models do not learn from."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 1, F.lit(False))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log-probability under a lattice model of the documents not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    learned = lattice_model.learn(spark, docs, ~held_out(), read_model())
+    return lattice_model.score_documents(docs, learned).select(
+        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(learned.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score",
+    )
+
+
+def document_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's component of near-duplicates, on shingles of four words."""
+    return near_duplicates.link_documents(spark, read_table(spark, root, "documents"), n_words=4)
+
+
+def vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's near-duplicates within its label, as link count and component."""
+    return vector_duplicates.link_vectors(spark, read_table(spark, root, "embeddings"))
+
+
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """The number of subword tokens in each document."""
-    return token_counts.count_tokens(read_table(spark, root, "documents"), sentencepiece_codec.read_model())
+    return token_counts.count_tokens(read_table(spark, root, "documents"), read_model())
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
