@@ -163,4 +163,5 @@ def passing(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """
     row = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     verdict = apply_rules(measure(row, "row", "text"))
-    return verdict.where("kept").select("row.*")
+    # A filter would be pushed below the projections and repeat each of them in its condition.
+    return verdict.select(F.inline(F.when(F.col("kept"), F.array("row"))))
