@@ -52,16 +52,16 @@ def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
 def block_pairs(rows: DataFrame, key: str, identity: list[str], block_rows: int) -> DataFrame:
     """``rows`` as groups of bounded size in which any two rows with the same ``key`` meet.
 
-    Adds ``group`` (long). Rows with a rare key form one group. The rows of a
-    larger one are dealt to blocks of about ``block_rows`` by a hash of the
+    Adds ``group`` (long) and leaves out rows whose key no other row has. Rows
+    with a rare key form one group. The rows of a larger one are dealt to blocks of about ``block_rows`` by a hash of the
     ``identity`` columns, and each pair of blocks is a group, so that several
     tasks share the work; ``second`` marks the rows of its second block.
     Rows come partitioned and sorted by ``group``.
     """
-    crowded = rows.groupBy(key).count().where(F.col("count") > block_rows)
-    blocks = F.coalesce(F.ceil(F.col("count") / block_rows).cast("int"), F.lit(1))
+    shared = rows.groupBy(key).count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / block_rows).cast("int")
     return (
-        rows.join(crowded, key, "left")
+        rows.join(shared, key)
         .withColumn("block", F.pmod(F.xxhash64(*identity), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("group", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other")))

@@ -239,7 +239,9 @@ def link_documents(
                 sets = [shingles(t, n_words) for t in column.slice(start, end - start).to_pylist()]
                 yield _roots([(ids[start:end], exact_roots(ids[start:end], sets, percent))])
 
-    candidates = texts.join(clusters.select(F.col("vertex").alias("id"), F.col("component").alias("cluster")), "id")
+    # Clusters grow with the corpus, so they are merged with the texts and never broadcast.
+    clustered = clusters.select(F.col("vertex").alias("id"), F.col("component").alias("cluster"))
+    candidates = texts.join(clustered.hint("merge"), "id")
     confirmed = block_pairs(candidates, "cluster", ["id"], CLUSTER_ROWS).mapInArrow(compare_texts, "id long, root long")
     links = confirmed.where("id != root").distinct().select(F.col("id").alias("src"), F.col("root").alias("dst"))
     components = connected_components(spark, links)
