@@ -16,22 +16,30 @@ that is rebuilt wrongly cannot go unnoticed.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from linkweave.llm.vocabulary import MARKER, parse_model, read_model
 
-# Words that one call of the library encodes; its result takes about 100 bytes a token.
-CALL_WORDS = 50_000
+# Bounds on a task's memory: the words that one call of the library encodes, the distinct words
+# a task remembers, and the characters it encodes before it passes results on.
+CALL_WORDS = 10_000
+REMEMBERED = 500_000
+SLICE_CHARS = 4_000_000
+# Threads of the library in each task; more than a task's share of the cores only cost memory.
+THREADS = 2
 
 
 def _merges(pieces: dict[str, tuple[int, float]]) -> list[tuple[str, str]]:
@@ -99,6 +107,9 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(built)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.words = word_pattern(model)
+        self.table: dict[str, bytes] = {}  # the ids of each word met so far, as 32-bit integers
+        self.differing: set[str] = set()
+        self.lossy: set[str] = set()
 
     def split(self, text: str | None) -> list[str]:
         # The marker character stands for a space, as in the vocabulary.
@@ -114,29 +125,37 @@ class Codec:
         decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
         return ids, [a == b for a, b in zip(ids, expected)], [a == b for a, b in zip(decoded, plain)]
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], bool, bool]]:
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, bool, bool]]:
         """``(ids, parity, lossless)`` for each text."""
+        if len(self.table) > REMEMBERED:
+            self.table, self.differing, self.lossy = {}, set(), set()
         distinct: set[str] = set()
         for text in texts:
             distinct.update(self.split(text))
-        table: dict[str, list[int]] = {}
-        differing, lossy = set(), set()
-        waiting = iter(distinct)
-        while words := list(islice(waiting, CALL_WORDS)):
+        new = iter(distinct.difference(self.table))
+        while words := list(islice(new, CALL_WORDS)):
             ids, same, whole = self.encode_words(words)
-            table.update(zip(words, ids))
-            differing.update(w for w, ok in zip(words, same) if not ok)
-            lossy.update(w for w, ok in zip(words, whole) if not ok)
+            self.table.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(words, ids))
+            self.differing.update(w for w, ok in zip(words, same) if not ok)
+            self.lossy.update(w for w, ok in zip(words, whole) if not ok)
         for text in texts:
             words = self.split(text)
             yield (
-                list(chain.from_iterable(map(table.__getitem__, words))),
-                differing.isdisjoint(words),
-                lossy.isdisjoint(words) and MARKER not in (text or ""),
+                np.frombuffer(b"".join(map(self.table.__getitem__, words)), np.int32),
+                self.differing.isdisjoint(words),
+                self.lossy.isdisjoint(words) and MARKER not in (text or ""),
             )
 
 
-RESULT = "struct<ids:array<int>,parity:boolean,lossless:boolean>"
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` (id, text) with about ``SLICE_CHARS`` bytes of text, each text whole."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[1]), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_CHARS, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def encode_documents(
@@ -151,21 +170,30 @@ def encode_documents(
     model = read_model() if model is None else model
     built = build_tokenizer(model)
 
-    @F.arrow_udf(RESULT)
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         codec = Codec(built, model)
-        for batch in batches:
-            ids, parity, lossless = [], [], []
-            for text_ids, same, whole in codec.encode(batch.to_pylist()):
-                ids.append(np.array(text_ids, dtype=np.int32))
-                parity.append(same)
-                lossless.append(whole)
-            columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(parity, pa.bool_()), pa.array(lossless, pa.bool_())]
-            yield pa.StructArray.from_arrays(columns, ["ids", "parity", "lossless"])
-
-    return docs.select(id_col, encoded(text_col).alias("e")).select(
-        id_col, "e.ids", F.size("e.ids").alias("n_tokens"), "e.parity", "e.lossless"
+        for part in chain.from_iterable(map(slices, batches)):
+            ids, parity, lossless = zip(*codec.encode(part[1].to_pylist()))
+            columns = [
+                part[0],
+                pa.array(ids, pa.list_(pa.int32())),
+                pa.array(map(len, ids), pa.int32()),
+                pa.array(parity, pa.bool_()),
+                pa.array(lossless, pa.bool_()),
+            ]
+            yield pa.record_batch(columns, [id_col, "ids", "n_tokens", "parity", "lossless"])
+
+    schema = T.StructType(
+        [
+            docs.select(id_col).schema[0],
+            T.StructField("ids", T.ArrayType(T.IntegerType())),
+            T.StructField("n_tokens", T.IntegerType()),
+            T.StructField("parity", T.BooleanType()),
+            T.StructField("lossless", T.BooleanType()),
+        ]
     )
+    return docs.select(id_col, text_col).mapInArrow(encoded, schema)
 
 
 def decode_documents(encoded: DataFrame, model: bytes | None = None, ids_col: str = "ids") -> DataFrame:
