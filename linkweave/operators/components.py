@@ -25,8 +25,8 @@ Scale notes:
   into one task.
 * **Lineage and failures.** The symmetric edge list is written once per run
   and every round's labels are stored on shared storage and read back, so
-  plans never grow across rounds, nothing is cached between rounds, and a
-  lost executor costs at most the current round. Every ``checkpoint_every``
+  plans never grow across rounds. Only the edge list is cached, and it can be
+  read again, so a lost executor costs at most the current round. Every ``checkpoint_every``
   rounds the labels go to ``<checkpoint_dir>/iteration_<n>`` (other rounds to
   ``rounds/round_<n>``); a small manifest records each checkpoint only after
   it is fully written, so a restarted job resumes from the latest complete
@@ -52,6 +52,7 @@ from linkweave.session import run_folder
 log = logging.getLogger(__name__)
 
 MANIFEST = "committed"
+MANIFEST_SCHEMA = "round int, path string, edges string"
 
 
 class RoundLimitWarning(UserWarning):
@@ -149,30 +150,39 @@ class LabelRun:
         return spark.createDataFrame(rows, schema)
 
 
-def _write_checkpoint(spark: SparkSession, state: DataFrame, folder: str, round_no: int) -> DataFrame:
+def edges_key(edges: DataFrame) -> str:
+    """A key for a set of ``(src, dst)`` rows that does not depend on their order."""
+    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", F.lit(1), "src"))).first()
+    return ":".join(map(str, row))
+
+
+def _write_checkpoint(spark: SparkSession, state: DataFrame, folder: str, round_no: int, key: str) -> DataFrame:
     path = f"{folder}/iteration_{round_no}"
     state.write.mode("overwrite").parquet(path)
     # Recorded only after the labels are fully written.
-    spark.createDataFrame([(round_no, path)], "round int, path string").coalesce(1).write.mode(
+    spark.createDataFrame([(round_no, path, key)], MANIFEST_SCHEMA).coalesce(1).write.mode(
         "overwrite"
     ).json(f"{folder}/{MANIFEST}/round_{round_no}")
     return spark.read.parquet(path)
 
 
-def latest_checkpoint(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+def latest_checkpoint(spark: SparkSession, folder: str, key: str | None = None) -> tuple[int, str] | None:
     """The latest fully written ``(round, path)`` under ``folder``, if any.
 
     Partly written checkpoints have no manifest entry and are never returned.
+    With ``key`` (see ``edges_key``) checkpoints of other edges are passed over.
     """
     try:
         manifest = (
-            spark.read.schema("round int, path string")
+            spark.read.schema(MANIFEST_SCHEMA)
             .option("recursiveFileLookup", "true")
             .json(f"{folder}/{MANIFEST}")
         )
-        row = manifest.orderBy(F.col("round").desc()).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    row = manifest.where(F.lit(key is None) | (F.col("edges") == key)).orderBy(F.col("round").desc()).first()
     return (row["round"], row["path"]) if row else None
 
 
@@ -181,21 +191,21 @@ def label_components(
     edges: DataFrame,
     *,
     shortcut_labels: bool = True,
-    max_rounds: int = 1000,
+    max_rounds: int | None = None,
     checkpoint_every: int = 3,
     checkpoint_dir: str | None = None,
     resume: bool = False,
 ) -> LabelRun:
-    """Propagate labels over ``edges`` until they settle or ``max_rounds`` is reached.
+    """Propagate labels over ``edges`` until they settle, or for ``max_rounds`` rounds if that is given.
 
     ``edges`` is any ``(src, dst)`` list; direction, repeats and rows with a
     null end do not matter, and a self-loop makes a component of one. With
-    ``resume`` the run continues from the latest complete checkpoint under
-    ``checkpoint_dir`` (if there is one) instead of round 0; the final labels
-    are the same. Reaching the round limit first returns the labels so far
+    ``resume`` the run continues from the latest complete checkpoint of the same
+    edges under ``checkpoint_dir`` (if there is one) instead of round 0; the
+    final labels are the same. Reaching the round limit first returns the labels so far
     with a ``RoundLimitWarning``.
     """
-    if max_rounds < 1:
+    if max_rounds is not None and max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
     if checkpoint_every < 1:
         raise ValueError("checkpoint_every must be at least 1")
@@ -207,7 +217,8 @@ def label_components(
     symmetric_edges(edges).write.mode("overwrite").parquet(edge_path)
     sym = spark.read.parquet(edge_path)
     neighbours = sym.where(F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
-    start = latest_checkpoint(spark, folder) if resume else None
+    key = edges_key(sym)
+    start = latest_checkpoint(spark, folder, key) if resume else None
     if start:
         round_no, path = start
         log.info("resuming components from %s (round %d)", path, round_no)
@@ -241,7 +252,7 @@ def label_components(
         seen = Observation(f"components_round_{round_no}")
         state = state.observe(seen, F.count_if(F.col("moved")).alias("n_changed"))
         if round_no % checkpoint_every == 0:
-            state = _write_checkpoint(spark, state, folder, round_no)
+            state = _write_checkpoint(spark, state, folder, round_no, key)
             checkpoints.append(f"{folder}/iteration_{round_no}")
         else:
             path = f"{folder}/rounds/round_{round_no}"
@@ -255,7 +266,7 @@ def label_components(
         if n_changed == 0:
             converged = True
             break
-        if round_no >= max_rounds:
+        if max_rounds is not None and round_no >= max_rounds:
             message = f"round limit {max_rounds} reached before the labels settled"
             log.warning(message)
             warnings.warn(message, RoundLimitWarning, stacklevel=2)

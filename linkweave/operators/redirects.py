@@ -1,17 +1,16 @@
-"""Redirect chains: following redirect-map steps any number of hops.
+"""Redirect chains: from every alias to the pages that end its chains.
 
-``follow_chains`` is a breadth-first walk run as a loop of Spark joins. Each
-round extends only the walks that stopped at another redirect and drops steps
-to pages already reached from the same start, so cycles end the walk. Every
-round writes its frontier to shared storage, which keeps plans small and makes
-a lost executor cost at most one round.
+``final_destinations`` walks backwards from the final pages as a loop of Spark
+joins. Each round adds the aliases that lead to the pages or aliases found in
+the last one, so a chain of any length is followed and cycles are never entered.
+Every round stores only its new rows, which keeps plans small and makes a lost
+executor cost at most one round.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,53 +19,31 @@ from linkweave.session import run_folder
 log = logging.getLogger(__name__)
 
 
-def follow_chains(spark: SparkSession, hop: DataFrame, max_hops: int = 64) -> DataFrame:
-    """``(alias_id, page_id, hops)`` for every page reachable from each alias.
+def final_destinations(spark: SparkSession, hop: DataFrame) -> DataFrame:
+    """``(alias_id, page_id, hops)`` to the pages that end each alias's chains.
 
-    ``hops`` is the fewest steps. Pages that are themselves aliases are kept
-    (callers decide whether to keep them); reaching the alias itself again
-    through a cycle is recorded like any other page.
+    A final page is reachable in one or more steps and is not itself an alias;
+    ``hops`` is the fewest steps. Aliases whose chains all end in cycles have no
+    row.
     """
     folder = run_folder(spark, "redirect-chains")
-    steps = hop.select("alias_id", "page_id").distinct()
-    steps_path = f"{folder}/steps"
-    steps.write.mode("overwrite").parquet(steps_path)
-    steps = spark.read.parquet(steps_path).persist(StorageLevel.MEMORY_AND_DISK)
-
-    reached = steps.select("alias_id", "page_id", F.lit(1).alias("hops"))
-    reached_path = f"{folder}/reached_1"
-    reached.write.mode("overwrite").parquet(reached_path)
-    reached = spark.read.parquet(reached_path)
-    frontier = reached
-    for n in range(2, max_hops + 1):
-        nxt = (
-            frontier.select("alias_id", F.col("page_id").alias("via"))
-            .join(steps.select(F.col("alias_id").alias("via"), F.col("page_id").alias("next")), "via")
-            .select("alias_id", F.col("next").alias("page_id"))
+    hop.select("alias_id", "page_id").distinct().write.parquet(f"{folder}/steps")
+    steps = spark.read.parquet(f"{folder}/steps")
+    aliases = steps.select(F.col("alias_id").alias("page_id")).distinct()
+    found = steps.join(aliases, "page_id", "left_anti").select("alias_id", "page_id", F.lit(1).alias("hops"))
+    paths: list[str] = []
+    while True:
+        paths.append(f"{folder}/hops_{len(paths) + 1}")
+        found.write.parquet(paths[-1])
+        latest, reached = spark.read.parquet(paths[-1]), spark.read.parquet(*paths)
+        if latest.isEmpty():
+            return reached
+        log.info("redirect chains: %d hops followed", len(paths))
+        found = (
+            steps.select("alias_id", F.col("page_id").alias("via"))
+            .join(latest.select(F.col("alias_id").alias("via"), "page_id"), "via")
+            .select("alias_id", "page_id")
             .distinct()
             .join(reached.select("alias_id", "page_id"), ["alias_id", "page_id"], "left_anti")
-            .select("alias_id", "page_id", F.lit(n).alias("hops"))
+            .select("alias_id", "page_id", F.lit(len(paths) + 1).alias("hops"))
         )
-        path = f"{folder}/frontier_{n}"
-        nxt.write.mode("overwrite").parquet(path)
-        frontier = spark.read.parquet(path)
-        if frontier.isEmpty():
-            break
-        reached_path = f"{folder}/reached_{n}"
-        reached.unionByName(frontier).write.mode("overwrite").parquet(reached_path)
-        reached = spark.read.parquet(reached_path)
-        log.info("redirect chains: %d hops explored", n)
-    steps.unpersist()
-    return reached
-
-
-def final_destinations(spark: SparkSession, hop: DataFrame) -> DataFrame:
-    """``(alias_id, page_id, hops)`` to the pages that end each alias's chains.
-
-    A final page is reachable in one or more steps and is not itself an
-    alias. Aliases whose chains all end in cycles have no row.
-    """
-    aliases = hop.select(F.col("alias_id").alias("page_id")).distinct()
-    return follow_chains(spark, hop).join(aliases, "page_id", "left_anti").select(
-        "alias_id", "page_id", "hops"
-    )

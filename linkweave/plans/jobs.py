@@ -43,13 +43,15 @@ def run_components(
     ws: Workspace,
     name: str = "components",
     resume: bool = False,
-    max_rounds: int = MAX_ROUNDS,
+    max_rounds: int | None = None,
+    shortcut_labels: bool = True,
 ) -> DataFrame:
     """Label ``edges`` with checkpoints under ``<workspace>/checkpoint``; store and return the labels."""
     run = cc.label_components(
         spark,
         edges,
         max_rounds=max_rounds,
+        shortcut_labels=shortcut_labels,
         checkpoint_every=CHECKPOINT_EVERY,
         checkpoint_dir=ws.path("checkpoint"),
         resume=resume,
@@ -90,7 +92,8 @@ def mutual_links_job(spark: SparkSession, root: str) -> DataFrame:
 def components_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage two on the ``link_edges`` list: checkpointed labels written and read back."""
     ws = Workspace.fresh(spark, "components-job")
-    return run_components(spark, load_edges(spark, root), ws)
+    # Under the plain rule a run that reaches the limit has the labels of exactly that round.
+    return run_components(spark, load_edges(spark, root), ws, max_rounds=MAX_ROUNDS, shortcut_labels=False)
 
 
 def link_graph_job(spark: SparkSession, root: str) -> DataFrame:

@@ -119,7 +119,7 @@ def unknown_link_targets(spark: SparkSession, root: str) -> DataFrame:
     pagelinks = tables.read_table(spark, root, "pagelinks").select("pl_from", "pl_target_id")
     known = tables.read_table(spark, root, "linktarget").select(F.col("lt_id").alias("pl_target_id"))
     unknown = pagelinks.where(F.col("pl_target_id").isNotNull()).join(known, "pl_target_id", "left_anti")
-    # Count per (target, source) first so a hot target combines map-side.
+    # Rows per (target, source) first, so that no task counts all sources of a hot target.
     per_source = unknown.groupBy("pl_target_id", "pl_from").agg(F.count(F.lit(1)).alias("n"))
     return per_source.groupBy("pl_target_id").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count("pl_from").alias("n_sources")

@@ -28,12 +28,20 @@ from linkweave.operators.edges import clean_edges
 LABEL_SCHEMA = "vertex long, component long"
 
 
-def current_labels(spark: SparkSession, labels_path: str) -> DataFrame:
-    """Each vertex with its smallest label so far (empty before the first batch)."""
+def current_labels(spark: SparkSession, labels_path: str, before_batch: int | None = None) -> DataFrame:
+    """Each vertex with its smallest label so far (empty before the first batch).
+
+    With ``before_batch`` only earlier batches count, so a batch that is
+    repeated after a failure does not read the rows it is about to replace.
+    """
     try:
-        log = spark.read.schema(LABEL_SCHEMA).parquet(labels_path)
-    except AnalysisException:
+        log = spark.read.schema(f"{LABEL_SCHEMA}, batch_id long").parquet(labels_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LABEL_SCHEMA)
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < before_batch)
     return log.groupBy("vertex").agg(F.min("component").alias("component"))
 
 
@@ -42,7 +50,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, labels_path: str, batch_i
     edges = clean_edges(batch)
     if edges.isEmpty():
         return
-    labels = current_labels(spark, labels_path)
+    labels = current_labels(spark, labels_path, before_batch=batch_id)
     ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     lifted_ends = ends.join(labels, "vertex", "left").select(
         "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")

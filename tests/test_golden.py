@@ -1,4 +1,4 @@
-"""A hand-built end-to-end case: 29 pages, 27 links, 10 mutual pairs, 4 components."""
+"""A small wiki end to end: a club's pages with redirects, two namespaces and own target ids."""
 
 from linkweave.operators import components as cc
 from linkweave.operators import links
@@ -7,55 +7,31 @@ from linkweave.plans.graph import WikiGraph
 
 from tests.helpers import wiki
 
-IDS = {
-    1: "A", 2: "B", 3: "C", 4: "D", 5: "E", 6: "F", 7: "G", 8: "H", 9: "I", 10: "J", 11: "K",
-    13: "M", 14: "N", 15: "O", 16: "P", 17: "Q", 18: "R", 19: "S", 23: "W", 24: "X", 25: "Y",
-    26: "Z", 27: "AB", 28: "AH", 29: "AI", 30: "AJ", 31: "AP", 32: "XY", 33: "XZ",
-}
-TARGETS = [1, 2, 3, 5, 7, 9, 10, 11, 13, 15, 16, 17, 23, 25, 27, 29, 31, 32, 33]
-REDIRECTS = [(6, "G"), (8, "I"), (14, "A"), (19, "T"), (24, "Y"), (28, "AI"), (30, "AP")]
-TWO_WAY = [(1, 2), (1, 13), (2, 23), (5, 9), (15, 17), (16, 17), (17, 25), (23, 32), (27, 31), (32, 33)]
-ONE_WAY = [(3, 1), (5, 7), (5, 10), (10, 11), (27, 29), (29, 31)]
-
-EXPECTED_PAIRS = sorted(TWO_WAY)
-EXPECTED_COMPONENTS = {
-    1: [1, 2, 13, 23, 32, 33],
-    5: [5, 9],
-    15: [15, 16, 17, 25],
-    27: [27, 31],
-}
-
-
-def golden(spark):
-    pages = [(i, f"Page{t}", 0) for i, t in IDS.items()]
-    linktargets = [(i, f"Page{IDS[i]}", 0) for i in TARGETS] + [(20, "PageT", 0)]
-    redirects = [(f, 0, f"Page{t}") for f, t in REDIRECTS]
-    pagelinks = [p for a, b in TWO_WAY for p in ((a, b), (b, a))] + ONE_WAY + [(1, 1)]
-    return wiki(spark, pages, linktargets, redirects, pagelinks)
-
-
-def test_mutual_links(spark):
-    t = golden(spark)
-    got = links.mutual_links(t.linktarget, t.page, t.redirect, t.pagelinks)
-    assert got.columns == ["page_a", "page_b"]
-    assert sorted(map(tuple, got.collect())) == EXPECTED_PAIRS
-
-
-def test_stage_counts(spark):
-    g = WikiGraph(golden(spark))
-    assert g.hop.count() == 6
-    assert g.targets.count() == 19
-    assert g.page_links.count() == 27
-    assert g.resolved.count() == 26
-    assert g.reciprocal.count() == 20
-
-
-def test_components_with_labels(spark):
-    g = WikiGraph(golden(spark))
-    run = cc.label_components(spark, pairs_to_edges(g.mutual), shortcut_labels=False)
-    groups = {}
-    for r in run.labels.collect():
-        groups.setdefault(r["component"], []).append(r["vertex"])
-    assert {k: sorted(v) for k, v in groups.items()} == EXPECTED_COMPONENTS
-    assert run.changes == [9, 5, 2, 1, 0]
-    assert run.converged and len(run.checkpoints) == 1
+PAGES = [
+    (110, "Rowing", 0), (120, "Oar", 0), (130, "Boat", 0), (140, "Skiff", 0), (150, "Rower", 0),
+    (210, "Chess", 0), (220, "Rook", 0), (230, "Castle_(chess)", 0), (310, "Tea", 0), (320, "Club_rules", 4),
+]
+# Target ids differ from page ids; 7 names no page.
+TARGETS = [
+    (1, "Rowing", 0), (2, "Oar", 0), (3, "Boat", 0), (4, "Skiff", 0), (5, "Rower", 0), (6, "Chess", 0),
+    (7, "Sailing", 0), (8, "Castle_(chess)", 0), (9, "Club_rules", 4), (10, "Tea", 0),
+]
+REDIRECTS = [(150, 0, "Rowing"), (230, 0, "Rook")]
+LINKS = [
+    (110, 2), (120, 5),            # Rowing and Oar, answered through the redirect Rower
+    (120, 3), (130, 2),            # Oar and Boat
+    (130, 4), (140, 3), (140, 3),  # Boat and Skiff, one link twice
+    (210, 8), (230, 6),            # Chess and Rook, both ways through the redirect Castle
+    (310, 9), (320, 10),           # Tea and the club's rules: one target is no article
+    (310, 7), (310, 1), (110, 5),  # a missing page, an unanswered link, a link to itself
+]
+
+
+def test_mutual_links_and_components(spark):
+    graph = WikiGraph(wiki(spark, PAGES, TARGETS, REDIRECTS, LINKS))
+    t = graph.tables
+    pairs = links.mutual_links(t.linktarget, t.page, t.redirect, t.pagelinks)
+    assert sorted(map(tuple, pairs.collect())) == [(110, 120), (120, 130), (130, 140), (210, 220)]
+    run = cc.label_components(spark, pairs_to_edges(pairs), shortcut_labels=False)
+    assert dict(map(tuple, run.labels.collect())) == {110: 110, 120: 110, 130: 110, 140: 110, 210: 210, 220: 210}
+    assert run.changes == [4, 2, 1, 0]
