@@ -89,6 +89,11 @@ def label_changes_per_round(spark: SparkSession, root: str) -> DataFrame:
     return run.trace(spark)
 
 
+def label_rounds_fast(spark: SparkSession, root: str) -> DataFrame:
+    """Labels changed in each round of the default labelling, to watch its rounds as data grows."""
+    return cc.label_components(spark, load_edges(spark, root)).trace(spark)
+
+
 def components_capped(spark: SparkSession, root: str, rounds: int = CAPPED_ROUNDS) -> DataFrame:
     """Plain propagation stopped after ``rounds`` rounds (warns if unsettled)."""
     run = cc.label_components(spark, load_edges(spark, root), shortcut_labels=False, max_rounds=rounds)
