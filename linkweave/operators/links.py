@@ -123,11 +123,11 @@ def unordered_pair(src: str = "src", dst: str = "dst") -> tuple[Column, Column]:
     )
 
 
-def mutual_pairs(links: DataFrame) -> DataFrame:
-    """Unordered pairs ``(page_a < page_b)`` present in both directions of ``links``.
+def linked_pairs(links: DataFrame) -> DataFrame:
+    """``(page_a < page_b, forward, back)``: each linked pair and the directions that ``links`` has.
 
     ``links`` may hold repeats: one aggregation over the unordered pair both
-    deduplicates and checks that each direction occurs, so no self-join and no
+    deduplicates and checks which directions occur, so no self-join and no
     separate distinct are needed.
     """
     page_a, page_b = unordered_pair()
@@ -135,14 +135,27 @@ def mutual_pairs(links: DataFrame) -> DataFrame:
         links.where(F.col("src") != F.col("dst"))
         .groupBy(page_a, page_b)
         .agg(
-            F.bool_or(F.col("src") < F.col("dst")).alias("_fwd"),
-            F.bool_or(F.col("src") > F.col("dst")).alias("_back"),
+            F.bool_or(F.col("src") < F.col("dst")).alias("forward"),
+            F.bool_or(F.col("src") > F.col("dst")).alias("back"),
         )
-        .where(F.col("_fwd") & F.col("_back"))
-        .select("page_a", "page_b")
     )
 
 
+def mutual_pairs(links: DataFrame) -> DataFrame:
+    """Unordered pairs ``(page_a < page_b)`` present in both directions of ``links``."""
+    return linked_pairs(links).where(F.col("forward") & F.col("back")).select("page_a", "page_b")
+
+
+def links_with_return(links: DataFrame) -> DataFrame:
+    """``(src, dst, returned)``: each distinct link and whether its reverse exists too."""
+    ends = F.array(
+        F.struct(F.col("page_a").alias("src"), F.col("page_b").alias("dst"), F.col("forward").alias("exists")),
+        F.struct(F.col("page_b").alias("src"), F.col("page_a").alias("dst"), F.col("back").alias("exists")),
+    )
+    both = (F.col("forward") & F.col("back")).alias("returned")
+    return linked_pairs(links).select(F.explode(ends).alias("e"), both).where("e.exists").select("e.src", "e.dst", "returned")
+
+
 def both_orientations(pairs: DataFrame) -> DataFrame:
     """``(src, dst)`` rows for both orientations of each distinct unordered pair."""
     return pairs.select(

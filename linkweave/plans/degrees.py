@@ -89,8 +89,8 @@ def most_linked_pages(spark: SparkSession, root: str) -> DataFrame:
     """The 20 pages with the most distinct incoming links, with their titles."""
     g = WikiGraph.load(spark, root)
     top = _in_degree(g).orderBy(F.col("n_in").desc(), F.col("page_id").asc()).limit(20)
-    titled = g.with_page(top, "page_id", "_ns", "page_title")
-    return titled.select("page_id", "page_title", "n_in")
+    # Every link ends at a row of ``page``; the 20 ids go to its tasks, so the table is not shuffled.
+    return g.page.join(F.broadcast(top), "page_id").select("page_id", "page_title", "n_in")
 
 
 def degree_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -108,31 +108,23 @@ def hub_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_reciprocity(spark: SparkSession, root: str) -> DataFrame:
     """Per linking page: out-links, returned out-links and their share."""
     g = WikiGraph.load(spark, root)
-    joined = _out_degree(g).join(_mutual_degree(g), "page_id", "left")
-    n_mutual = F.coalesce(F.col("degree"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "page_id", "n_out", n_mutual.alias("n_mutual"), (n_mutual / F.col("n_out")).alias("reciprocity")
+    counts = links.links_with_return(g.link_bag).groupBy(F.col("src").alias("page_id")).agg(
+        F.count(F.lit(1)).alias("n_out"), F.count_if("returned").alias("n_mutual")
     )
+    return counts.withColumn("reciprocity", F.col("n_mutual") / F.col("n_out"))
 
 
 def reciprocity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Link counts at each stage and the overall reciprocity of resolved links."""
     g = WikiGraph.load(spark, root)
-    counts = (
-        g.page_links.agg(F.count(F.lit(1)).alias("n")).select(F.lit("page_links").alias("k"), "n")
-        .unionByName(g.resolved.agg(F.count(F.lit(1)).alias("n")).select(F.lit("resolved").alias("k"), "n"))
-        .unionByName(g.mutual.agg(F.count(F.lit(1)).alias("n")).select(F.lit("pairs").alias("k"), "n"))
+    n_page_links = g.page_links.agg(F.count(F.lit(1)).alias("n_page_links"))
+    directions = F.col("forward").cast("int") + F.col("back").cast("int")
+    resolved = links.linked_pairs(g.link_bag).agg(
+        F.coalesce(F.sum(directions), F.lit(0)).alias("n_resolved"), F.count_if(directions == 2).alias("n_pairs")
     )
-
-    def pick(key: str):
-        return F.max(F.when(F.col("k") == key, F.col("n"))).alias(f"n_{key}")
-
-    one = counts.agg(pick("page_links"), pick("resolved"), pick("pairs"))
-    return one.select(
-        "n_page_links",
-        "n_resolved",
-        "n_pairs",
-        F.when(F.col("n_resolved") > 0, 2.0 * F.col("n_pairs") / F.col("n_resolved")).alias("reciprocity"),
+    # Both sides are one row.
+    return n_page_links.join(resolved, F.lit(True)).withColumn(
+        "reciprocity", F.when(F.col("n_resolved") > 0, 2.0 * F.col("n_pairs") / F.col("n_resolved"))
     )
 
 
@@ -159,10 +151,10 @@ def self_links(spark: SparkSession, root: str) -> DataFrame:
 def redirect_link_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per page reached through redirects: links arriving via an alias, and how many aliases."""
     g = WikiGraph.load(spark, root)
-    via = g.page_links.join(g.hop, F.col("dst") == F.col("alias_id"))
-    return via.groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("n_links"), F.count_distinct("alias_id").alias("n_aliases")
-    )
+    # Links are counted per target first, so a hot alias reaches the join as one row.
+    arriving = g.page_links.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    via = arriving.join(g.hop, F.col("dst") == F.col("alias_id"))
+    return via.groupBy("page_id").agg(F.sum("n").alias("n_links"), F.count("alias_id").alias("n_aliases"))
 
 
 def _articles_not_redirecting(g: WikiGraph) -> DataFrame:
@@ -174,12 +166,12 @@ def _articles_not_redirecting(g: WikiGraph) -> DataFrame:
 def orphan_pages(spark: SparkSession, root: str) -> DataFrame:
     """Article pages no other page links to once redirects are resolved."""
     g = WikiGraph.load(spark, root)
-    linked = g.resolved.select(F.col("dst").alias("page_id")).distinct()
+    linked = g.link_bag.select(F.col("dst").alias("page_id")).distinct()
     return _articles_not_redirecting(g).join(linked, "page_id", "left_anti")
 
 
 def dead_end_pages(spark: SparkSession, root: str) -> DataFrame:
     """Article pages with no resolved outgoing link."""
     g = WikiGraph.load(spark, root)
-    linking = g.resolved.select(F.col("src").alias("page_id")).distinct()
+    linking = g.link_bag.select(F.col("src").alias("page_id")).distinct()
     return _articles_not_redirecting(g).join(linking, "page_id", "left_anti")

@@ -223,20 +223,21 @@ def input_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return schema_check(spark, tables.load_wiki(spark, root, raw=True).as_dict())
 
 
-def quarantine(g: WikiGraph) -> tuple[DataFrame, DataFrame]:
-    """Split pagelinks into clean rows and quarantined rows with the first failing reason.
+def classify_links(g: WikiGraph) -> DataFrame:
+    """Each distinct pagelinks row with the first reason why it yields no resolved link.
 
-    Returns ``(clean, quarantined)``: both grouped by ``(pl_from, pl_target_id)``
-    with ``n_rows`` counting input rows; the quarantined table adds ``reason``.
-    Repeated rows share their fate, so grouping first shrinks every later join.
+    Grouped by ``(pl_from, pl_target_id)`` with ``n_rows`` counting input rows;
+    ``reason`` is null for clean rows. Repeated rows share their fate, so
+    grouping first shrinks every later join.
     """
     pl = g.tables.pagelinks
     keyed = pl.groupBy("pl_from", "pl_target_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
+    p = g.page.select("page_id", "page_namespace", "page_title")
+    same_title = (F.col("lt_namespace") == F.col("page_namespace")) & (F.col("lt_title") == F.col("page_title"))
     lt_status = (
-        g.tables.linktarget.select("lt_id")
-        .join(g.targets, "lt_id", "left")
-        .groupBy("lt_id")
+        g.tables.linktarget.join(p, same_title, "left")
+        .groupBy(F.col("lt_id").alias("_lt"))
         .agg(
             (F.count("page_id") > 0).alias("any_page"),
             F.coalesce(F.bool_or(F.col("page_namespace") == links.ARTICLE_NAMESPACE), F.lit(False)).alias(
@@ -255,14 +256,12 @@ def quarantine(g: WikiGraph) -> tuple[DataFrame, DataFrame]:
     )
     ok = resolved.groupBy("pl_from", "pl_target_id").agg(F.bool_or("_ok").alias("ok"))
 
-    s = lt_status.withColumnRenamed("lt_id", "_lt")
-    classified = (
-        keyed.join(s, F.col("pl_target_id") == F.col("_lt"), "left")
+    return (
+        keyed.join(lt_status, F.col("pl_target_id") == F.col("_lt"), "left")
         .join(ok, ["pl_from", "pl_target_id"], "left")
         .select(
             "pl_from",
             "pl_target_id",
-            "n_rows",
             F.when(F.col("pl_from").isNull(), "null_source")
             .when(F.col("pl_target_id").isNull(), "null_target")
             .when(F.col("_lt").isNull(), "unknown_target")
@@ -270,24 +269,22 @@ def quarantine(g: WikiGraph) -> tuple[DataFrame, DataFrame]:
             .when(~F.col("any_article"), "not_article")
             .when(~F.coalesce(F.col("ok"), F.lit(False)), "self_link")
             .alias("reason"),
+            "n_rows",
         )
     )
-    clean = classified.where(F.col("reason").isNull()).drop("reason")
-    bad = classified.where(F.col("reason").isNotNull()).select("pl_from", "pl_target_id", "reason", "n_rows")
-    return clean, bad
 
 
 def link_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """pagelinks rows that yield no resolved link, with the first reason each fails.
 
-    Clean and quarantined rows are written as two datasets of a fresh
+    One job writes clean and quarantined rows to folders of their own in a fresh
     workspace; the quarantined rows are returned from the written copy.
     """
-    clean, bad = quarantine(WikiGraph.load(spark, root))
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
+    classified = classify_links(WikiGraph.load(spark, root)).withColumn("status", status)
     ws = Workspace.fresh(spark, "quarantine")
-    ws.write(clean, "clean_links")
-    ws.write(bad, "quarantined_links")
-    return ws.read("quarantined_links")
+    ws.write(classified, "checked_links", partition_by=("status",))
+    return ws.read("checked_links").where(F.col("status") == "quarantined").drop("status")
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:

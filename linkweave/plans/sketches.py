@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.operators import links
 from linkweave.plans.graph import WikiGraph
+from linkweave.sources.workspace import Workspace
 
 # Relative standard error of the distinct-count sketches: 1%, well inside a 5% budget.
 DISTINCT_RSD = 0.01
@@ -48,10 +50,10 @@ def approx_top_linked_pages(spark: SparkSession, root: str, share: float = HEAVY
     """Pages receiving at least ``share`` of all resolved links, with their counts.
 
     Counts come from a map-side combined aggregation over distinct links, so
-    they are exact (within any estimate's tolerance); the total is the sum of
-    the per-page counts.
+    they are exact (within any estimate's tolerance); they are stored once and
+    read again for their total.
     """
-    deg = _in_degree(WikiGraph.load(spark, root))
+    deg = Workspace.fresh(spark, "in-degree").materialize(_in_degree(WikiGraph.load(spark, root)), "counts")
     total = deg.agg(F.coalesce(F.sum("n_in"), F.lit(0)).alias("t")).first()["t"]
     return deg.where(F.col("n_in") >= F.lit(share * total)).select(
         "page_id", F.col("n_in").cast("double").alias("n_in_estimate")
@@ -63,15 +65,9 @@ def sampled_reciprocity(
 ) -> DataFrame:
     """Reciprocity estimated from a Bernoulli sample of resolved links."""
     g = WikiGraph.load(spark, root)
-    sample = g.resolved.sample(withReplacement=False, fraction=fraction, seed=seed)
-    # A link's reverse exists exactly when its unordered pair is a mutual pair.
-    mutual = g.mutual.select(F.col("page_a").alias("_a"), F.col("page_b").alias("_b"), F.lit(1).alias("_m"))
-    flagged = sample.join(
-        mutual, (F.least("src", "dst") == F.col("_a")) & (F.greatest("src", "dst") == F.col("_b")), "left"
-    )
-    return flagged.agg(
-        F.count(F.lit(1)).alias("n_sampled"),
-        F.avg(F.coalesce(F.col("_m"), F.lit(0)).cast("double")).alias("reciprocity"),
+    sample = links.links_with_return(g.link_bag).sample(withReplacement=False, fraction=fraction, seed=seed)
+    return sample.agg(
+        F.count(F.lit(1)).alias("n_sampled"), F.avg(F.col("returned").cast("double")).alias("reciprocity")
     )
 
 

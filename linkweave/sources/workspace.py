@@ -35,10 +35,13 @@ class Workspace:
             raise ValueError(f"invalid dataset name {name!r}")
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as dataset ``name``, replacing any earlier one; returns its path."""
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> str:
+        """Write ``df`` as dataset ``name``, replacing any earlier one; returns its path.
+
+        Rows go to one folder for each value of the ``partition_by`` columns.
+        """
         path = self.path(name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").partitionBy(*partition_by)
         if self.fmt == "json":
             # Keep nulls as explicit fields so every column survives the round trip.
             writer.option("ignoreNullFields", "false").json(path)

@@ -1,51 +1,33 @@
 """Mutual links maintained while ``pagelinks`` arrives as a stream.
 
-``page``, ``linktarget`` and ``redirect`` are static. Each arriving link row
-is resolved with stream-static joins (target redirect applied on the static
-side, then the source redirect), keyed by its unordered page pair, and a
-per-pair state remembers which directions have been seen. A pair is emitted
-exactly once, in the micro-batch where its second direction first appears;
-late, reordered or repeated rows change nothing. The file sink and the query
+``page``, ``linktarget`` and ``redirect`` are static: what they say about link
+targets and redirects is stored once when the stream starts. Each arriving link
+row is resolved by joins with these tables. The distinct links of each direction
+are then joined with each other as streams, so a pair is written exactly once,
+when its second direction first appears; late, reordered or repeated rows change
+nothing. Only built-in operators hold state. The file sink and the query
 checkpoint make the output exactly-once across restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linkweave import schemas
 from linkweave.operators import links
 from linkweave.sources.tables import read_table
+from linkweave.sources.workspace import Workspace
 
 PAIR_SCHEMA = "page_a long, page_b long"
-STATE_SCHEMA = "fwd boolean, back boolean, done boolean"
-
-
-def _emit_when_mutual(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    fwd, back, done = state.get if state.exists else (False, False, False)
-    for pdf in batches:
-        fwd = fwd or bool(pdf["forward"].any())
-        back = back or bool((~pdf["forward"]).any())
-    if fwd and back and not done:
-        state.update((fwd, back, True))
-        yield pd.DataFrame({"page_a": [key[0]], "page_b": [key[1]]})
-    elif not done:
-        state.update((fwd, back, False))
 
 
-def resolved_link_stream(pagelinks: DataFrame, page: DataFrame, linktarget: DataFrame, redirect: DataFrame) -> DataFrame:
-    """Resolved ``(src, dst)`` rows for a streaming ``pagelinks`` and static lookups."""
-    hop = links.redirect_map(redirect, page)
-    targets = links.link_targets(linktarget, page)
-    return links.resolved_link_bag(pagelinks, targets, hop)
+def mutual_pair_stream(resolved: DataFrame) -> DataFrame:
+    """Pairs ``(page_a < page_b)`` of streaming ``(src, dst)`` links, each when both directions have arrived."""
+    forward = resolved.where("src < dst").select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"))
+    back = resolved.where("src > dst").select(F.col("dst").alias("page_a"), F.col("src").alias("page_b"))
+    return forward.dropDuplicates().join(back.dropDuplicates(), ["page_a", "page_b"])
 
 
 def start_mutual_links_stream(
@@ -60,7 +42,7 @@ def start_mutual_links_stream(
     """Start the stream: Parquet files appearing under ``pagelinks_dir`` feed the pairs.
 
     Pairs are appended to the Parquet dataset at ``output_path``;
-    ``checkpoint_path`` holds source offsets and per-pair state, so a restart
+    ``checkpoint_path`` holds source offsets and the links seen, so a restart
     resumes without losing or repeating input.
     """
     source = (
@@ -69,17 +51,11 @@ def start_mutual_links_stream(
         .parquet(pagelinks_dir)
     )
     static = {n: schemas.conform(n, read_table(spark, static_root, n)) for n in ("page", "linktarget", "redirect")}
-    resolved = resolved_link_stream(source, static["page"], static["linktarget"], static["redirect"])
-    keyed = resolved.select(
-        F.least("src", "dst").alias("page_a"),
-        F.greatest("src", "dst").alias("page_b"),
-        (F.col("src") < F.col("dst")).alias("forward"),
-    )
-    pairs = keyed.groupBy("page_a", "page_b").applyInPandasWithState(
-        _emit_when_mutual, PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    lookups = Workspace.fresh(spark, "stream-lookups")
+    hop = lookups.materialize(links.redirect_map(static["redirect"], static["page"]), "redirects")
+    targets = lookups.materialize(links.link_targets(static["linktarget"], static["page"]), "targets")
     writer = (
-        pairs.writeStream.format("parquet")
+        mutual_pair_stream(links.resolved_link_bag(source, targets, hop)).writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")

@@ -2,8 +2,11 @@
 
 from linkweave.operators import components as cc
 from linkweave.operators.redirects import final_destinations
+from linkweave.plans.links import mutual_links
 from linkweave.session import run_folder
+from linkweave.sources.tables import read_table
 from linkweave.streaming.components import current_labels, merge_batch
+from linkweave.streaming.mutual_links import read_pairs, start_mutual_links_stream
 
 
 def edges(spark, rows):
@@ -32,3 +35,13 @@ def test_resume_passes_over_checkpoints_of_other_edges(spark):
     cc.label_components(spark, other, shortcut_labels=False, checkpoint_dir=folder, max_rounds=4)
     run = cc.label_components(spark, other, checkpoint_dir=folder, resume=True)
     assert run.first_round == 4 and set(map(tuple, run.labels.collect())) == {(v, 100) for v in range(100, 109)}
+
+
+def test_restarted_link_stream_adds_each_pair_once(spark, small):
+    folder = run_folder(spark, "arriving")
+    rows = read_table(spark, small, "pagelinks")
+    for part in (rows.where("pl_from % 2 = 0"), rows.where("pl_from % 2 = 1"), rows):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/links")
+        start_mutual_links_stream(spark, f"{folder}/links", small, f"{folder}/pairs", f"{folder}/checkpoint").awaitTermination()
+    got = read_pairs(spark, f"{folder}/pairs").collect()
+    assert sorted(got) == sorted(mutual_links(spark, small).collect()) and len(got) > 100
