@@ -2,15 +2,16 @@
 
 ``page``, ``linktarget`` and ``redirect`` are static: what they say about link
 targets and redirects is stored once when the stream starts. Each arriving link
-row is resolved by joins with these tables. The distinct links of each direction
-are then joined with each other as streams, so a pair is written exactly once,
-when its second direction first appears; late, reordered or repeated rows change
-nothing. Only built-in operators hold state. The file sink and the query
-checkpoint make the output exactly-once across restarts.
+row is resolved by joins with these tables, and a streaming aggregation remembers
+which directions of each page pair have been seen. A batch writes the pairs that
+are mutual by then and were not written before; late, reordered or repeated rows
+change nothing. The batch's pairs go to a folder named after the batch id and
+replace any earlier attempt, so a restart neither loses nor repeats a pair.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,11 +24,24 @@ from linkweave.sources.workspace import Workspace
 PAIR_SCHEMA = "page_a long, page_b long"
 
 
-def mutual_pair_stream(resolved: DataFrame) -> DataFrame:
-    """Pairs ``(page_a < page_b)`` of streaming ``(src, dst)`` links, each when both directions have arrived."""
-    forward = resolved.where("src < dst").select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"))
-    back = resolved.where("src > dst").select(F.col("dst").alias("page_a"), F.col("src").alias("page_b"))
-    return forward.dropDuplicates().join(back.dropDuplicates(), ["page_a", "page_b"])
+def read_pairs(spark: SparkSession, output_path: str, before_batch: int | None = None) -> DataFrame:
+    """The pairs written so far by the stream, or only those of batches before ``before_batch``."""
+    try:
+        stored = spark.read.schema(f"{PAIR_SCHEMA}, batch_id long").parquet(output_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PAIR_SCHEMA)
+    if before_batch is not None:
+        stored = stored.where(F.col("batch_id") < before_batch)
+    return stored.select("page_a", "page_b")
+
+
+def add_pairs(spark: SparkSession, batch: DataFrame, output_path: str, batch_id: int) -> None:
+    """Store the pairs of one batch that no earlier batch has stored."""
+    earlier = read_pairs(spark, output_path, before_batch=batch_id)
+    new = batch.join(earlier, ["page_a", "page_b"], "left_anti")
+    new.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
 
 def start_mutual_links_stream(
@@ -41,7 +55,7 @@ def start_mutual_links_stream(
 ) -> StreamingQuery:
     """Start the stream: Parquet files appearing under ``pagelinks_dir`` feed the pairs.
 
-    Pairs are appended to the Parquet dataset at ``output_path``;
+    Pairs are added to the Parquet dataset at ``output_path``;
     ``checkpoint_path`` holds source offsets and the links seen, so a restart
     resumes without losing or repeating input.
     """
@@ -54,16 +68,11 @@ def start_mutual_links_stream(
     lookups = Workspace.fresh(spark, "stream-lookups")
     hop = lookups.materialize(links.redirect_map(static["redirect"], static["page"]), "redirects")
     targets = lookups.materialize(links.link_targets(static["linktarget"], static["page"]), "targets")
+    pairs = links.mutual_pairs(links.resolved_link_bag(source, targets, hop))
     writer = (
-        mutual_pair_stream(links.resolved_link_bag(source, targets, hop)).writeStream.format("parquet")
-        .option("path", output_path)
+        pairs.writeStream.foreachBatch(lambda df, batch_id: add_pairs(spark, df, output_path, batch_id))
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def read_pairs(spark: SparkSession, output_path: str) -> DataFrame:
-    """The pairs written so far by the stream."""
-    return spark.read.schema(PAIR_SCHEMA).parquet(output_path)
