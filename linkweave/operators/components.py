@@ -46,7 +46,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkweave.operators.edges import adjacency, symmetric_edges, vertex_set
+from linkweave.operators.edges import adjacency, clean_edges, symmetric_edges, vertex_set
 from linkweave.session import run_folder
 
 log = logging.getLogger(__name__)
@@ -195,6 +195,7 @@ def label_components(
     checkpoint_every: int = 3,
     checkpoint_dir: str | None = None,
     resume: bool = False,
+    directed: bool = False,
 ) -> LabelRun:
     """Propagate labels over ``edges`` until they settle, or for ``max_rounds`` rounds if that is given.
 
@@ -203,7 +204,8 @@ def label_components(
     ``resume`` the run continues from the latest complete checkpoint of the same
     edges under ``checkpoint_dir`` (if there is one) instead of round 0; the
     final labels are the same. Reaching the round limit first returns the labels so far
-    with a ``RoundLimitWarning``.
+    with a ``RoundLimitWarning``. With ``directed`` labels pass from ``src`` to
+    ``dst`` only, and each vertex ends with the smallest id that leads to it.
     """
     if max_rounds is not None and max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
@@ -211,13 +213,13 @@ def label_components(
         raise ValueError("checkpoint_every must be at least 1")
     folder = checkpoint_dir or run_folder(spark, "components")
 
-    # The symmetric edge list is written once, so every round plans against a
+    # The edge list is written once, so every round plans against a
     # plain file scan rather than the (possibly long) plan that produced it.
     edge_path = f"{folder}/edges"
-    symmetric_edges(edges).write.mode("overwrite").parquet(edge_path)
-    sym = spark.read.parquet(edge_path)
-    neighbours = sym.where(F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
-    key = edges_key(sym)
+    (clean_edges(edges).distinct() if directed else symmetric_edges(edges)).write.mode("overwrite").parquet(edge_path)
+    stored = spark.read.parquet(edge_path)
+    neighbours = stored.where(F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
+    key = edges_key(stored)
     start = latest_checkpoint(spark, folder, key) if resume else None
     if start:
         round_no, path = start
@@ -225,9 +227,8 @@ def label_components(
         labels = spark.read.parquet(path).select("vertex", "component", "settled")
     else:
         round_no = 0
-        labels = sym.select(
-            F.col("src").alias("vertex"), F.col("src").alias("component"), F.lit(0).alias("settled")
-        ).distinct()
+        vertices = vertex_set(stored) if directed else stored.select(F.col("src").alias("vertex")).distinct()
+        labels = vertices.select("vertex", F.col("vertex").alias("component"), F.lit(0).alias("settled"))
     senders = labels
     first_round = round_no + 1
     changes: list[int] = []
@@ -236,7 +237,7 @@ def label_components(
 
     while True:
         round_no += 1
-        state = propagate(neighbours, labels, senders, hook=shortcut_labels)
+        state = propagate(neighbours, labels, senders, hook=shortcut_labels and not directed)
         if shortcut_labels:
             state = shortcut(state, labels)
         moved = F.col("component") != F.col("prev")
@@ -291,3 +292,32 @@ def component_depths(run: LabelRun) -> DataFrame:
 def connected_components(spark: SparkSession, edges: DataFrame, **options) -> DataFrame:
     """``(vertex, component)`` at the fixpoint: the smallest id of each component."""
     return label_components(spark, edges, **options).labels
+
+
+def merge_edges(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rows ``(vertex, component)`` that ``labels`` needs when ``edges`` join its graph.
+
+    New edges are lifted to the current labels of their ends (a new vertex is
+    its own label). The components of that small graph of labels say which
+    labels fall; the old edges are not read again.
+    """
+    edges = clean_edges(edges)
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    lifted_ends = ends.join(labels, "vertex", "left").select(
+        "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")
+    )
+    lab = lifted_ends.select(F.col("vertex").alias("_v"), F.col("component").alias("_c"))
+    label_edges = (
+        edges.join(lab, F.col("src") == F.col("_v"))
+        .select(F.col("_c").alias("src"), "dst")
+        .join(lab, F.col("dst") == F.col("_v"))
+        .select("src", F.col("_c").alias("dst"))
+    )
+    merged = connected_components(spark, label_edges).select(F.col("vertex").alias("old"), F.col("component").alias("new"))
+    lowered = merged.where(F.col("new") < F.col("old"))
+    # Every stored vertex whose label was merged away, plus every end of the new edges.
+    moved = labels.join(lowered, F.col("component") == F.col("old")).select("vertex", F.col("new").alias("component"))
+    touched = lifted_ends.join(merged, F.col("component") == F.col("old"), "left").select(
+        "vertex", F.coalesce(F.col("new"), F.col("component")).alias("component")
+    )
+    return moved.unionByName(touched).groupBy("vertex").agg(F.min("component").alias("component"))

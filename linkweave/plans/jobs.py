@@ -10,12 +10,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkweave.operators import components as cc
-from linkweave.operators import stats
+from linkweave.operators import links, stats
 from linkweave.operators.edges import pairs_to_edges
-from linkweave.plans.components import report_rows
+from linkweave.plans.components import LABEL_CTES, report_rows
 from linkweave.plans.graph import WikiGraph
+from linkweave.plans.links import LINK_CTES
 from linkweave.sources import schemas_io
 from linkweave.sources.tables import load_edges, load_wiki
 from linkweave.sources.workspace import Workspace
@@ -28,6 +30,14 @@ MAX_ROUNDS = 1000
 PARQUET_ROUNDTRIP_SQL = """
 SELECT page_id, page_title, page_namespace, page_content_model, page_is_redirect FROM page"""
 JSON_LINES_ROUNDTRIP_SQL = "SELECT lt_id, lt_title, lt_namespace FROM linktarget"
+ARTICLE_PROFILE_JOB_SQL = "WITH RECURSIVE" + LINK_CTES + "," + LABEL_CTES + """
+SELECT p.page_id, p.page_title,
+       (SELECT count(*) FROM link WHERE dst = p.page_id) AS n_in, (SELECT count(*) FROM link WHERE src = p.page_id) AS n_out,
+       (SELECT count(*) FROM edge WHERE src = p.page_id) AS n_mutual,
+       (SELECT count(DISTINCT alias_id) FROM hop WHERE page_id = p.page_id) AS n_aliases,
+       l.component, s.size AS component_size
+FROM page p LEFT JOIN label l ON l.vertex = p.page_id LEFT JOIN sizes s ON s.component = l.component
+WHERE p.page_namespace = 0 AND p.page_id NOT IN (SELECT rd_from FROM redirect WHERE rd_from IS NOT NULL)"""
 
 
 def run_mutual_links(spark: SparkSession, root: str, ws: Workspace) -> DataFrame:
@@ -84,6 +94,36 @@ def run_link_graph(spark: SparkSession, root: str, ws: Workspace) -> tuple[DataF
     return labels, report
 
 
+def run_article_profile(graph: WikiGraph, ws: Workspace) -> DataFrame:
+    """Store one row per article that is no redirect, with its link counts, aliases and component.
+
+    Counts are 0 where nothing links; the component is null without a mutual link.
+    """
+    found = ws.materialize(links.links_with_return(graph.link_bag), "links")
+    mutual = F.count_if("returned").alias("n_mutual")
+    outgoing = found.groupBy(F.col("src").alias("page_id")).agg(F.count("*").alias("n_out"), mutual)
+    incoming = found.groupBy(F.col("dst").alias("page_id")).agg(F.count("*").alias("n_in"))
+    aliases = graph.hop.groupBy("page_id").agg(F.countDistinct("alias_id").alias("n_aliases"))
+    labels = cc.connected_components(ws.spark, found.where("returned")).withColumnRenamed("vertex", "page_id")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    redirecting = graph.tables.redirect.select(F.col("rd_from").alias("page_id"))
+    profile = graph.page.where("page_namespace = 0").select("page_id", "page_title").join(redirecting, "page_id", "left_anti")
+    for part in (incoming, outgoing, aliases, labels.join(sizes, "component")):
+        profile = profile.join(part, "page_id", "left")
+    counts = ("n_in", "n_out", "n_mutual", "n_aliases")
+    return ws.materialize(
+        profile.select(
+            "page_id", "page_title", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "component", "component_size"
+        ),
+        "article_profile",
+    )
+
+
+def article_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the link graph says about each article, as one stored table."""
+    return run_article_profile(WikiGraph.load(spark, root), Workspace.fresh(spark, "article-profile"))
+
+
 def mutual_links_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage one: mutual links written to a fresh workspace and read back."""
     return run_mutual_links(spark, root, Workspace.fresh(spark, "mutual-links-job"))

@@ -51,27 +51,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, labels_path: str, batch_i
     if edges.isEmpty():
         return
     labels = current_labels(spark, labels_path, before_batch=batch_id)
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    lifted_ends = ends.join(labels, "vertex", "left").select(
-        "vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")
-    )
-    lab = lifted_ends.select(F.col("vertex").alias("_v"), F.col("component").alias("_c"))
-    label_edges = (
-        edges.join(lab, F.col("src") == F.col("_v"))
-        .select(F.col("_c").alias("src"), "dst")
-        .join(lab, F.col("dst") == F.col("_v"))
-        .select("src", F.col("_c").alias("dst"))
-    )
-    merged = cc.connected_components(spark, label_edges).select(
-        F.col("vertex").alias("old"), F.col("component").alias("new")
-    )
-    lowered = merged.where(F.col("new") < F.col("old"))
-    # Every stored vertex whose label was merged away, plus every vertex of the batch.
-    moved = labels.join(lowered, F.col("component") == F.col("old")).select("vertex", F.col("new").alias("component"))
-    touched = lifted_ends.join(merged, F.col("component") == F.col("old"), "left").select(
-        "vertex", F.coalesce(F.col("new"), F.col("component")).alias("component")
-    )
-    update = moved.unionByName(touched).groupBy("vertex").agg(F.min("component").alias("component"))
+    update = cc.merge_edges(spark, labels, edges)
     update.write.mode("overwrite").parquet(f"{labels_path}/batch_id={batch_id}")
 
 
