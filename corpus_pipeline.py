@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkweave.llm import mixing, near_duplicates, quality, secret_scan, sentencepiece_codec
+from linkweave.llm.names import unused
 from linkweave.session import run_folder
 from linkweave.sources.tables import read_table
 
@@ -21,9 +22,22 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
-    surplus = near_duplicates.link_documents(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row, the one with the smallest id, of each group of near-duplicates.
+
+    Ids may repeat or be null, so rows are linked and removed by a key of their
+    own. It is stored with them, because a second reading could number them
+    differently.
+    """
+    (key,) = unused(docs, "row_key")
+    path = f"{run_folder(spark, 'keyed-rows')}/documents"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    links = near_duplicates.link_documents(spark, rows.select(key, "text"), id_col=key)
+    # Nulls come first in the order of structs, so rows with an id are put before them.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    members = links.join(rows.select(key, "doc_id"), key)
+    kept = members.groupBy("component_id").agg(F.min(order)[key].alias(key)).select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from linkweave.llm import (
     chat,
     lattice_model,
@@ -59,6 +60,16 @@ def test_near_duplicates_equal_all_pairs(spark, prose):
     assert near_duplicates.link_documents(spark, documents(spark, []), n_words=3).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, prose):
+    same, other, third = prose[0], prose[4], prose[8]
+    rows = [(7, same), (7, same), (3, same), (7, other), (None, third), (None, third), (None, same), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "web", *EXTRA) for i, t in rows], DOCS)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(
+        [(3, same), (7, other), (None, third), (5, None), (5, None)], key=str)
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = random.Random(5)
     base = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(30)]
