@@ -6,7 +6,9 @@ random strings. Candidates are long runs of one character class; a window
 slides over each, and the Shannon entropy inside it is kept up to date from the
 counts of the character that enters and the one that leaves. A candidate is
 reported from its first to its last window above the class's threshold unless
-the allow list knows it. The allow list never suppresses the three patterns.
+the allow list knows it. Where a candidate holds a secret of known shape or a
+placeholder such as ``example``, the parts beside them are candidates of their
+own. The allow list never suppresses the three patterns.
 
 Spans are counted in code points, their end is exclusive, and a null text has
 none. Texts are scanned whole, in Arrow batches, one text at a time.
@@ -15,7 +17,9 @@ none. Texts are scanned whole, in Arrow batches, one text at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from math import log2
 from typing import NamedTuple
 
@@ -47,10 +51,11 @@ CLASSES = (
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 3.9),
     CharacterClass(re.compile(r"[0-9A-F]{32,}"), 32, 3.2),
 )
-# Strings that look random but are public: UUIDs, placeholders, paths, rows of digits, plain words.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?:EXAMPLE|example|XXXX|xxxx).*|[0-9=_/+-]+|[^0-9]+",
-)
+# Strings that look random but are public: UUIDs, paths, rows of digits, plain words.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9=_/+-]+|[^0-9]+")
+# A placeholder makes the segment of a path or the side of an assignment around it public, not its neighbours.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|XXXX|xxxx")
+SEGMENT = re.compile(r"[^/=]+")
 
 
 def random_span(text: str, window: int, threshold: float) -> tuple[int, int] | None:
@@ -78,6 +83,30 @@ def random_span(text: str, window: int, threshold: float) -> tuple[int, int] | N
     return None if first is None else (first, last + window)
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, overlapping ones as one."""
+    result: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if result and start < result[-1][1]:
+            result[-1] = (result[-1][0], max(end, result[-1][1]))
+        else:
+            result.append((start, end))
+    return result
+
+
+def open_parts(text: str, start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a candidate outside the ``known`` spans (as ``joined`` gives them) and its placeholders."""
+    taken = known[bisect_right(known, start, key=lambda s: s[1]) : bisect_left(known, end, key=lambda s: s[0])]
+    if PLACEHOLDER.search(text, start, end):
+        segments = (m.span() for m in SEGMENT.finditer(text, start, end))
+        taken = joined(taken + [s for s in segments if PLACEHOLDER.search(text, *s)])
+    for a, b in taken:
+        # The separators next to a cut belong to neither side.
+        yield start, a - (a > start and text[a - 1] in "/=")
+        start = b + (b < end and text[b] in "/=")
+    yield start, end
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in ``text``, sorted; ``kind`` is an index into ``KINDS``."""
     if not text:
@@ -85,16 +114,16 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = [(start, end) for start, _, end in spans]
+    known = joined((start, end) for start, _, end in spans)
+    random = []
     for candidate, window, threshold in CLASSES:
         for m in candidate.finditer(text):
-            if ALLOWED.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, b in known):
-                continue
-            found = random_span(m[0], window, threshold)
-            if found:
-                known.append((m.start() + found[0], m.start() + found[1]))
-                spans.append((known[-1][0], 3, known[-1][1]))
-    return sorted(spans)
+            for start, end in open_parts(text, *m.span(), known):
+                part = text[start:end]
+                found = None if ALLOWED.fullmatch(part) else random_span(part, window, threshold)
+                if found:
+                    random.append((start + found[0], start + found[1]))
+    return sorted(spans + [(start, 3, end) for start, end in joined(random)])
 
 
 def redacted(text: str | None) -> str | None:

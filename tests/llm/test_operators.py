@@ -103,6 +103,16 @@ def test_secret_spans_and_redaction(spark):
     assert secret_scan.find_secrets("id 123e4567-e89b-12d3-a456-426614174000 and internationalisation") == []
 
 
+def test_secrets_beside_known_shapes_and_placeholders():
+    # Invented credentials: none of them opens anything.
+    key, access = "q7Zp2LmX9vKc4RtB8nWd5HsJ3yGf", "AKIA" + "Q1" * 8
+    assert secret_scan.redacted(f"{access}/{key}") == "[SECRET]/[SECRET]"
+    assert secret_scan.redacted(f"{key}/{access}/{key}") == "[SECRET]/[SECRET]/[SECRET]"
+    assert secret_scan.redacted(f"repos/example-app/{key}") == "repos/example-app/[SECRET]"
+    assert secret_scan.redacted(f"{key}/example={key}") == "[SECRET]/example=[SECRET]"
+    assert secret_scan.find_secrets(f"id/example-{key} example/123e4567-e89b-12d3-a456-426614174000") == []
+
+
 def test_incremental_entropy_equals_direct():
     text = "".join(random.Random(1).choices("abcdefghijklmnop0123456789", k=60)) + "a" * 40
 
