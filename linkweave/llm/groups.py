@@ -55,7 +55,8 @@ def block_pairs(rows: DataFrame, key: str, identity: list[str], block_rows: int)
     Adds ``group`` (long) and leaves out rows whose key no other row has. Rows
     with a rare key form one group. The rows of a larger one are dealt to blocks of about ``block_rows`` by a hash of the
     ``identity`` columns, and each pair of blocks is a group, so that several
-    tasks share the work; ``second`` marks the rows of its second block.
+    tasks share the work. ``side`` is -1 for the rows of its first block, 1 for
+    those of its second and 0 where a block is paired with itself.
     Rows come partitioned and sorted by ``group``.
     """
     shared = rows.groupBy(key).count().where(F.col("count") > 1)
@@ -65,7 +66,7 @@ def block_pairs(rows: DataFrame, key: str, identity: list[str], block_rows: int)
         .withColumn("block", F.pmod(F.xxhash64(*identity), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("group", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other")))
-        .withColumn("second", F.col("block") > F.col("other"))
+        .withColumn("side", F.signum(F.col("block") - F.col("other")).cast("int"))
         .drop("count", "block", "other", key)
         .repartition("group")
         .sortWithinPartitions("group")

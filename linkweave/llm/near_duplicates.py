@@ -217,18 +217,22 @@ def link_documents(
 
     named = F.col(id_col).isNotNull()
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.when(named, F.col(text_col)).alias("text"))
-    signatures = stored(_signatures(texts, n_words, similarity), "signatures")
+    signatures = _signatures(texts, n_words, similarity).withColumn("row", F.monotonically_increasing_id())
+    signatures = stored(signatures, "signatures")
 
-    copies = signatures.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    copies = stored(copies.where("n > 1").drop("n"), "copies")
+    # One row stands for each set of shingles, also where equal rows repeat an id.
+    smallest = F.min(F.struct("id", "row"))
+    copies = signatures.where("set_key is not null").groupBy("set_key").agg(smallest.alias("s"), F.count("*").alias("n"))
+    copies = stored(copies.where("n > 1").select("set_key", F.col("s.id").alias("first"), F.col("s.row").alias("first_row")), "copies")
     members = signatures.join(copies, "set_key", "left").withColumn("first", F.coalesce("first", "id"))
-    leaf_rows = members.where(F.col("first") == F.col("id")).select("id", "size", "sketch", F.explode("leaves").alias("leaf"))
+    standing = members.where(F.coalesce("first_row", "row") == F.col("row"))
+    leaf_rows = standing.select("id", "row", "size", "sketch", F.explode("leaves").alias("leaf"))
 
     def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "group"):
             yield _alike_in_leaves(rows, similarity)
 
-    leaf_groups = block_pairs(leaf_rows, "leaf", ["id"], LEAF_ROWS)
+    leaf_groups = block_pairs(leaf_rows, "leaf", ["row"], LEAF_ROWS).drop("row")
     alike = leaf_groups.mapInArrow(compare_leaves, "id long, root long").distinct()
     clusters = connected_components(spark, alike.select(F.col("id").alias("src"), F.col("root").alias("dst")))
 
@@ -241,8 +245,8 @@ def link_documents(
 
     # Clusters grow with the corpus, so they are merged with the texts and never broadcast.
     clustered = clusters.select(F.col("vertex").alias("id"), F.col("component").alias("cluster"))
-    candidates = texts.join(clustered.hint("merge"), "id")
-    confirmed = block_pairs(candidates, "cluster", ["id"], CLUSTER_ROWS).mapInArrow(compare_texts, "id long, root long")
+    candidates = texts.join(clustered.hint("merge"), "id").dropDuplicates(["id", "text"])
+    confirmed = block_pairs(candidates, "cluster", ["id", "text"], CLUSTER_ROWS).mapInArrow(compare_texts, "id long, root long")
     links = confirmed.where("id != root").distinct().select(F.col("id").alias("src"), F.col("root").alias("dst"))
     components = connected_components(spark, links)
     component = F.coalesce("component", "first")

@@ -112,17 +112,18 @@ def _linked(lines: Lines, vectors: np.ndarray, table: int, left: np.ndarray, rig
 
 def _compare(lines: Lines, rows: pa.Table) -> pa.RecordBatch:
     """``(id, n_links, root)`` of the linked vectors in each group of ``rows``."""
-    ids, table, second = (rows[c].to_numpy() for c in ("id", "cell_table", "second"))
+    ids, table, side = (rows[c].to_numpy() for c in ("id", "cell_table", "side"))
     column = rows["vector"].combine_chunks()
     out: list[tuple[np.ndarray, ...]] = []
     for start, end in group_bounds(rows["group"].to_numpy()):
+        sides, every = side[start:end], np.arange(end - start)
+        left, right = (every[sides < 0], every[sides > 0]) if sides.any() else (every, every)
+        if not len(left) or not len(right):
+            continue  # the other block got no rows
         vectors = np.stack(_unit_vectors(column.slice(start, end - start))[1])
-        every = np.arange(end - start)
-        in_second = second[start:end]
-        if in_second.any():
-            a, b, first = _linked(lines, vectors, int(table[start]), every[~in_second], every[in_second])
-        else:
-            a, b, first = _linked(lines, vectors, int(table[start]), every, every)
+        a, b, first = _linked(lines, vectors, int(table[start]), left, right)
+        others = ids[start:end][a] != ids[start:end][b]
+        a, b, first = a[others], b[others], first[others]
         linked = np.unique(np.concatenate([a, b]))
         n_links = np.bincount(np.concatenate([a[first], b[first]]), minlength=end - start)
         roots = smallest_reachable(ids[start:end], a, b)
@@ -146,8 +147,8 @@ def link_vectors(
     ``component_id`` (the smallest id reachable by links, its own included) and
     ``kept`` (whether that is its own). A vector links with nothing if its label
     or id is null, or if it is null, empty or zero or holds a null or a number that is
-    not finite. Rows that repeat an id are compared one by one and reported as
-    one vector.
+    not finite. Rows that repeat an id are reported as one vector: equal ones
+    count once, and different ones are each compared with the vectors of other ids.
     """
     folder = run_folder(spark, "vector-links")
     rows = table.select(
@@ -169,9 +170,9 @@ def link_vectors(
                 result[i] = found
         return pa.array(result, pa.list_(pa.int64()))
 
-    rows.where("label is not null").withColumn("cells", cells("vector")).where("cells is not null").write.parquet(
-        f"{folder}/placed"
-    )
+    # Equal rows could not be told apart when a full cell is dealt to blocks.
+    distinct = rows.where("label is not null").dropDuplicates(["id", "label", "vector"])
+    distinct.withColumn("cells", cells("vector")).where("cells is not null").write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed").select("*", F.posexplode("cells").alias("cell_table", "cell"))
     in_cell = placed.withColumn("cell", F.xxhash64("label", F.size("vector"), "cell_table", "cell")).drop("cells", "label")
     spread = block_pairs(in_cell, "cell", ["id", "vector"], BLOCK_ROWS)

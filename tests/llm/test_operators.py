@@ -84,6 +84,29 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(200, 205))
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 0)] * 1500 + [(2, [0.0, 1.0, 0.0], 0)] * 2 + [(3, [0.0, 1.0, 0.001], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vector_duplicates.link_vectors(spark, table).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 0, 1), (2, 1, 2), (3, 1, 2)]
+
+
+def test_repeated_documents_stand_for_one(spark, prose, monkeypatch):
+    sizes = []
+    whole = near_duplicates.block_pairs
+
+    def counted(rows, key, *rest):
+        sizes.append(rows.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return whole(rows, key, *rest)
+
+    monkeypatch.setattr(near_duplicates, "block_pairs", counted)
+    rows = [(7, prose[2])] * 300 + [(8, prose[3]), (9, prose[3].upper())]
+    docs = spark.createDataFrame([(i, t, "web", *EXTRA) for i, t in rows], DOCS)
+    got = near_duplicates.link_documents(spark, docs, n_words=3).collect()
+    assert len(got) == 302 and {r.component_id for r in got} == {7}
+    assert max(sizes) <= 3
+
+
 def test_quality_counts_and_verdicts(spark):
     texts = ["the cat and the dog sat on a mat in the sun", "# # $ % word " * 5, "a b c d e x a b c d e", None, ""]
     got = {r.doc_id: r for r in quality.apply_rules(quality.measure(documents(spark, texts))).collect()}
