@@ -199,8 +199,30 @@ def test_mixing_reaches_the_target_shares(spark):
     assert got.columns == docs.columns and set(counts) == {"a", "b"}
     assert all(abs(n - 2000) < 350 for n in counts.values())
     assert mixing.mix_sources(docs.limit(0), {"a": 1}).count() == 0
-    steps = mixing.poisson_steps(2.5)
-    assert steps[0] == pytest.approx(math.exp(-2.5)) and steps[-1] == pytest.approx(1)
+
+
+def test_poisson_numbers_invert_the_distribution(spark):
+    cases = []
+    for mean in (0.01, 2.5, 900.0):
+        total = 0.0
+        for k in range(int(mean + 4 * math.sqrt(mean)) + 1):
+            chance = math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+            if chance > 1e-6:  # just below and just above the step to k + 1
+                cases += [(mean, total + 1e-9, k), (mean, total + chance - 1e-9, k)]
+            total += chance
+    table = spark.createDataFrame(cases, "mean double, place double, k int")
+    got = table.select("k", mixing.poisson_number(table.mean, table.place).alias("n")).collect()
+    assert [r.n for r in got] == [r.k for r in got]
+
+
+def test_mixing_takes_any_number_of_sources(spark):
+    docs = spark.range(24_000).selectExpr(
+        "id as doc_id", "'t' as text", "if(id < 12000, 'large', concat('site', id)) as source", "0 as name")
+    got = mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    large = 12_000**0.7 / (12_000**0.7 + 12_000) * 24_000
+    counts = {r[0]: r[1] for r in got.groupBy(got.source == "large").count().collect()}
+    assert got.columns == docs.columns
+    assert abs(counts[True] - large) < 6 * math.sqrt(large) and abs(sum(counts.values()) - 24_000) < 1000
 
 
 def test_shards_are_stable_and_slots_gapless(spark):
