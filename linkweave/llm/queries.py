@@ -8,7 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkweave.llm import chat, lattice_model, mixing, near_duplicates, quality, secret_scan, sentencepiece_codec, sharding, token_counts, vector_duplicates
+from linkweave.llm import (
+    centroids,
+    chat,
+    decontamination,
+    hard_negatives,
+    lattice_model,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    sentencepiece_codec,
+    sharding,
+    token_counts,
+    vector_duplicates,
+)
 from linkweave.llm.vocabulary import read_model
 from linkweave.sources.tables import read_table
 
@@ -94,3 +108,37 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Each conversation of ``turns`` formatted for training and read back as a digest."""
     return chat.conversation_digest(chat.prefix_examples(turns))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items, and of which items."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(spark, docs, read_table(spark, root, "benchmark"))
+    n_hit = F.aggregate("overlap.passages", F.lit(0).cast("bigint"), lambda n, p: n + p["end"] - p["start"])
+    return found.select(
+        "doc_id",
+        F.col("overlap.n_words").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("overlap.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's cluster and squared distance, with the inertia of the cluster and of all."""
+    found = centroids.cluster_vectors(spark, read_table(spark, root, "embeddings"), seed=3)
+    inertia = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = inertia.collect()  # one row per centroid
+    named = spark.createDataFrame(
+        [(r[0], r[1], sum(t[1] for t in totals), ",".join(map(str, found.centroids[r[0]].tolist()))) for r in totals],
+        "cluster int, cluster_inertia long, inertia long, places string",
+    )
+    return found.assigned.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("places", 256).alias("centroid_sha256")
+    )
+
+
+def hard_negatives_of(spark: SparkSession, vectors: DataFrame) -> DataFrame:
+    """Hard negatives for one in a hundred of the labelled ``vectors``."""
+    return hard_negatives.mine_negatives(spark, vectors, F.col("vec_id") % 100 == 0)
