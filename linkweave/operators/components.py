@@ -1,4 +1,8 @@
-"""Connected components of an undirected edge list by minimum-label propagation.
+"""Component labels by minimum-label propagation, round by round.
+
+``connected_components`` finds the same labels by contracting edges and is the faster
+way for large graphs. Propagation is for callers that need the rounds themselves:
+labels within a number of hops, their changes, depths, or direction.
 
 Every vertex starts labelled with its own id. In each round a vertex takes the
 smallest label among its own and its neighbours' labels; at the fixpoint every
@@ -41,19 +45,17 @@ import warnings
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkweave.operators.checkpoints import edges_key, latest_checkpoint, record_checkpoint
+from linkweave.operators.contraction import connected_components
 from linkweave.operators.edges import adjacency, clean_edges, symmetric_edges, vertex_set
 from linkweave.session import run_folder
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "committed"
-MANIFEST_SCHEMA = "round int, path string, edges string"
-
 
 class RoundLimitWarning(UserWarning):
     """Propagation stopped at its round limit before the labels settled."""
@@ -150,42 +152,13 @@ class LabelRun:
         return spark.createDataFrame(rows, schema)
 
 
-def edges_key(edges: DataFrame) -> str:
-    """A key for a set of ``(src, dst)`` rows that does not depend on their order."""
-    row = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", F.lit(1), "src"))).first()
-    return ":".join(map(str, row))
-
-
 def _write_checkpoint(spark: SparkSession, state: DataFrame, folder: str, round_no: int, key: str) -> DataFrame:
     path = f"{folder}/iteration_{round_no}"
     state.write.mode("overwrite").parquet(path)
-    # Recorded only after the labels are fully written.
-    spark.createDataFrame([(round_no, path, key)], MANIFEST_SCHEMA).coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{folder}/{MANIFEST}/round_{round_no}")
+    record_checkpoint(spark, folder, round_no, path, key)
     return spark.read.parquet(path)
 
 
-def latest_checkpoint(spark: SparkSession, folder: str, key: str | None = None) -> tuple[int, str] | None:
-    """The latest fully written ``(round, path)`` under ``folder``, if any.
-
-    Partly written checkpoints have no manifest entry and are never returned.
-    With ``key`` (see ``edges_key``) checkpoints of other edges are passed over.
-    """
-    try:
-        manifest = (
-            spark.read.schema(MANIFEST_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{folder}/{MANIFEST}")
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = manifest.where(F.lit(key is None) | (F.col("edges") == key)).orderBy(F.col("round").desc()).first()
-    return (row["round"], row["path"]) if row else None
-
-
 def label_components(
     spark: SparkSession,
     edges: DataFrame,
@@ -289,11 +262,6 @@ def component_depths(run: LabelRun) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, **options) -> DataFrame:
-    """``(vertex, component)`` at the fixpoint: the smallest id of each component."""
-    return label_components(spark, edges, **options).labels
-
-
 def merge_edges(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> DataFrame:
     """The rows ``(vertex, component)`` that ``labels`` needs when ``edges`` join its graph.
 

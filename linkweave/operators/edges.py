@@ -28,7 +28,8 @@ def pairs_to_edges(pairs: DataFrame, a: str = "page_a", b: str = "page_b") -> Da
     return pairs.select(F.col(a).alias("src"), F.col(b).alias("dst"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each ``(src, dst)`` row in both orientations; a self-loop twice."""
     # One scan emits both orientations; a union of two projections would scan twice.
     return edges.select(
         F.explode(
@@ -42,13 +43,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def symmetric_edges(edges: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` closed under swapping the ends; self-loops appear once."""
-    return _both_ways(clean_edges(edges)).distinct()
+    return both_ways(clean_edges(edges)).distinct()
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
     """Distinct directed neighbour pairs of the undirected graph, without self-loops."""
     e = clean_edges(edges)
-    return _both_ways(e.where(F.col("src") != F.col("dst"))).distinct()
+    return both_ways(e.where(F.col("src") != F.col("dst"))).distinct()
 
 
 def vertex_set(edges: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def run_link_graph(spark: SparkSession, root: str, ws: Workspace) -> tuple[DataF
     ``wikipedia_components`` and ``component_report``.
     """
     mutual = run_mutual_links(spark, root, ws)
-    labels = run_components(spark, pairs_to_edges(mutual), ws, name="wikipedia_components")
+    # Every round is a checkpoint; a job started again continues after the last one for the same links.
+    labels = cc.connected_components(spark, pairs_to_edges(mutual), checkpoint_dir=ws.path("checkpoint"), resume=True)
+    labels = ws.materialize(labels, "wikipedia_components")
     report = report_rows(stats.component_sizes(labels))
     ws.write(report, "component_report")
     report = ws.read("component_report")

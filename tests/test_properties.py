@@ -23,9 +23,12 @@ def test_fixpoint_matches_bfs(spark, seed):
     edges = random_edges(seed)
     df = spark.createDataFrame(edges, EDGES)
     expected = bfs_labels(edges)
-    for fast in (True, False):
-        got = {r["vertex"]: r["component"] for r in cc.connected_components(spark, df, shortcut_labels=fast).collect()}
-        assert got == expected
+    for labels in (
+        cc.connected_components(spark, df),
+        cc.label_components(spark, df).labels,
+        cc.label_components(spark, df, shortcut_labels=False).labels,
+    ):
+        assert {r["vertex"]: r["component"] for r in labels.collect()} == expected
 
 
 @pytest.mark.parametrize("seed", [4, 5])
