@@ -35,6 +35,7 @@ TOP_COMPONENTS_SQL = _WITH + "\nSELECT component, size FROM sizes ORDER BY size
 COMPONENT_PREVIEW_SQL = _WITH + "\nSELECT vertex, component FROM label ORDER BY vertex LIMIT 20"
 COMPONENT_MEMBERS_SQL = _WITH + """
 SELECT component, list(vertex ORDER BY vertex) AS members FROM label GROUP BY component"""
+COMPONENT_MEMBER_ROWS_SQL = _WITH + "\nSELECT component, vertex AS member FROM label"
 COMPONENT_SUMMARY_SQL = _WITH + """
 SELECT count(*) AS n_components, coalesce(sum(size), 0) AS n_vertices, coalesce(max(size), 0) AS largest
 FROM sizes"""
@@ -89,6 +90,11 @@ def component_members(spark: SparkSession, root: str) -> DataFrame:
     return stats.members(connected_components(spark, root))
 
 
+def component_member_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each component and member page as one row, so that no component must fit into a row."""
+    return connected_components(spark, root).select("component", F.col("vertex").alias("member"))
+
+
 def component_summary(spark: SparkSession, root: str) -> DataFrame:
     """Number of components, labelled vertices and the largest size."""
     return stats.totals(component_sizes(spark, root))

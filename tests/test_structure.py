@@ -39,6 +39,17 @@ def test_reach_and_strong_components(spark, graph):
     assert {r.vertex: r.component for r in got} == {v: min(w for w in steps[v] if v in steps[w]) for v in steps}
 
 
+def test_vertices_within_steps(spark, graph):
+    edges, ahead, table = graph
+    expected = {v: sum(n <= 3 for n in steps_from(v, ahead).values()) for v in {v for e in edges for v in e}}
+    assert {r.vertex: r.n for r in structure.within_steps(spark, table).collect()} == expected
+    # Two layers of 200 vertices that are all linked with each other lead to 40,000 more.
+    layers = spark.range(200).selectExpr("id AS src", "explode(sequence(1000, 1199)) AS dst").union(
+        spark.range(40_000).selectExpr("1000 + id % 200 AS src", "10000 + id AS dst"))
+    got = structure.within_steps(spark, layers, 2).where("vertex < 200").select("n").collect()
+    assert len(got) == 200 and all(abs(r.n / 40_201 - 1) < 0.1 for r in got)
+
+
 def test_page_rank_settles(spark, graph):
     edges, ahead, table = graph
     vertices = {v for e in edges for v in e}
