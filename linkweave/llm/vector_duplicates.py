@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,20 @@ BLOCK_ROWS = 512  # most vectors of a cell in one block
 MISSED = 1e-4  # share of close pairs that may never meet, and of those that collide too rarely
 
 
+def _binomial(n: int, k: int, chance: float) -> float:
+    """The chance of ``k`` hits in ``n`` trials, from logarithms so that large ``n`` do not overflow."""
+    ways = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    return math.exp(ways + k * math.log(chance) + (n - k) * math.log1p(-chance))
+
+
+@lru_cache(maxsize=4)
+def _draw(seed: int, dimensions: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``n`` random lines, where each one's intervals start, and an odd factor for each; once per task."""
+    random = np.random.default_rng([seed, dimensions])
+    lines = random.standard_normal((dimensions, n))
+    return lines, random.uniform(0, INTERVAL, n), random.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 class Lines(NamedTuple):
     """The random lines and how many collisions a pair needs."""
 
@@ -59,17 +74,15 @@ class Lines(NamedTuple):
         # On each line a close pair is within two deviations with a chance of 0.9545.
         n, chance = tables * per_table, math.erf(math.sqrt(2))
         below, needed = 0.0, 0
-        while (below := below + math.comb(n, needed) * chance**needed * (1 - chance) ** (n - needed)) < MISSED:
+        while (below := below + _binomial(n, needed, chance)) < MISSED:
             needed += 1
         return cls(similarity, tables, per_table, 2 * distance, needed, seed)
 
     def project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places on all lines, and the cell (a 64-bit hash) in each table."""
-        random = np.random.default_rng([self.seed, vectors.shape[1]])
-        n = self.tables * self.lines_per_table
-        places = vectors @ random.standard_normal((vectors.shape[1], n))
-        intervals = np.floor((places + random.uniform(0, INTERVAL, n)) / INTERVAL).astype(np.int64).view(np.uint64)
-        factors = random.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        lines, starts, factors = _draw(self.seed, vectors.shape[1], self.tables * self.lines_per_table)
+        places = vectors @ lines
+        intervals = np.floor((places + starts) / INTERVAL).astype(np.int64).view(np.uint64)
         hashed = (intervals * factors).reshape(len(vectors), self.tables, self.lines_per_table).sum(axis=2)
         return places, hashed.view(np.int64)
 
