@@ -10,8 +10,10 @@ from the start. For the others the join looks for pairs that meet:
 2. A tree branches documents recursively. At each node a hash of the path
    selects about ``1 / similarity`` of the coordinates, and a document moves to
    one child for each, named by its minwise token there. Unlike documents part
-   after a level or two; similar ones stay together in some leaf with constant
-   probability. Independent trees repeat this until the target recall.
+   after a few levels; similar ones stay together in some leaf with constant
+   probability. Independent trees repeat this until the target recall. Each
+   doubling of a large corpus adds a level, which keeps leaves small where many
+   documents share some of their text.
 3. Inside a leaf all documents are compared by short bit sketches, which leaves
    clusters of probable duplicates.
 4. Inside a cluster, links are confirmed on the full shingle sets. Every
@@ -40,7 +42,7 @@ from linkweave.operators.components import connected_components
 from linkweave.session import run_folder
 
 COORDINATES = 128
-DEPTH = 3
+DEPTH, SHALLOW_DOCS = 3, 1 << 18  # levels of a tree, and the documents up to which they suffice
 MISSED = 1e-4  # chance that a pair at the threshold shares no leaf
 LEAF_ROWS, CLUSTER_ROWS = 512, 128  # most documents in a block of a leaf or a cluster
 DOCS_AT_ONCE, TOKENS_AT_ONCE = 256, 4096  # bound the arrays that a task holds
@@ -81,22 +83,27 @@ def minwise_tokens(tokens: np.ndarray) -> np.ndarray:
     return np.min([(part[:, None] * FACTORS).min(axis=0) for part in parts], axis=0)
 
 
-def n_trees(similarity: float) -> int:
+def tree_depth(n_docs: int) -> int:
+    """Levels of the trees for ``n_docs`` documents."""
+    return DEPTH + max(0, math.ceil(math.log2(max(n_docs, 1) / SHALLOW_DOCS)))
+
+
+def n_trees(depth: int) -> int:
     """Trees after which a pair at the threshold has met in a leaf, but for a chance of ``MISSED``."""
     survives = 1.0
-    for _ in range(DEPTH):
+    for _ in range(depth):
         # The children that both documents reach are about Poisson distributed with mean 1.
         survives = 1 - math.exp(-survives)
     return math.ceil(math.log(MISSED) / math.log(1 - survives))
 
 
-def leaves(minwise: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def leaves(minwise: np.ndarray, similarity: float, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
     """``(row, leaf)`` for every leaf that each row of minwise tokens reaches in all trees."""
     chosen = np.uint64(2**64 / (similarity * COORDINATES))
-    trees = n_trees(similarity)
+    trees = n_trees(depth)
     row = np.repeat(np.arange(len(minwise)), trees)
     path = np.tile(_mix(np.arange(1, trees + 1, dtype=np.uint64)), len(minwise))
-    for _ in range(DEPTH):
+    for _ in range(depth):
         at, coordinate = np.nonzero(_mix(path[:, None] + STEPS) < chosen)
         row = row[at]
         path = _mix(path[at] ^ _mix(minwise[row, coordinate] + STEPS[coordinate]))
@@ -112,7 +119,7 @@ def allowed_difference(similarity: float) -> int:
     return bits
 
 
-def _signatures(docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
+def _signatures(docs: DataFrame, n_words: int, similarity: float, depth: int) -> DataFrame:
     """Per document: set size, a 128-bit key of the set, a sketch and its leaves."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +130,7 @@ def _signatures(docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
                 filled = [i for i, s in enumerate(sets) if len(s)]
                 minwise = np.array([minwise_tokens(sets[i]) for i in filled], np.uint64).reshape(-1, COORDINATES)
                 bits = np.packbits(_mix(minwise + STEPS) >> np.uint64(63) == 1, axis=1)
-                row, leaf = leaves(minwise, similarity)
+                row, leaf = leaves(minwise, similarity, depth)
                 paths = np.split(leaf.view(np.int64), np.searchsorted(row, np.arange(1, len(filled))))
                 keys, sketches, found = [None] * len(sets), [None] * len(sets), [None] * len(sets)
                 for i, sketch, own in zip(filled, bits, paths):
@@ -217,7 +224,7 @@ def link_documents(
 
     named = F.col(id_col).isNotNull()
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.when(named, F.col(text_col)).alias("text"))
-    signatures = _signatures(texts, n_words, similarity).withColumn("row", F.monotonically_increasing_id())
+    signatures = _signatures(texts, n_words, similarity, tree_depth(docs.count())).withColumn("row", F.monotonically_increasing_id())
     signatures = stored(signatures, "signatures")
 
     # One row stands for each set of shingles, also where equal rows repeat an id.
