@@ -13,6 +13,7 @@ compared by a 64-bit hash, which keeps long texts small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -24,7 +25,8 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German and Spanish. Texts in other scripts hold none of
+# them, so the rule on stop words does not apply there; for more languages in Latin script pass a longer list.
 STOP_WORDS = (
     "a an and are as at be but by for from had have he her his in is it not of on or that the they this to "
     "was were which with you "
@@ -33,7 +35,8 @@ STOP_WORDS = (
     "como con del el ella era las lo los más no para pero por si sin su una y"
 ).split()
 
-_STOP_FORMS = STOP_WORDS + [w.capitalize() for w in STOP_WORDS]
+# Most bytes a character of a text in Latin script takes up on average; those of other scripts take two or more.
+LATIN_BYTES = 1.5
 
 
 class Rule(NamedTuple):
@@ -64,7 +67,9 @@ def _count_of(text: Column, pattern: str) -> Column:
     return F.size(F.split(text, pattern)) - 1
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measure(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """``id_col`` and the counts of each text that the ratios are made of.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line and
@@ -72,6 +77,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     twice in the text, the first occurrence included.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    stop_forms = [*stop_words, *[w.capitalize() for w in stop_words]]
     no_starts = F.array().cast("array<int>")
     parts = docs.select(
         F.col(id_col),
@@ -79,6 +85,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_BLANK)).alias("lines"),
         _count_of(text, SYMBOLS).alias("n_symbols"),
         _count_of(text, "!").alias("n_exclamations"),
+        (F.octet_length(text) <= LATIN_BYTES * F.length(text)).alias("latin"),
     )
     counted = parts.select(
         id_col,
@@ -86,9 +93,10 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.length(F.array_join("words", "")).alias("word_chars"),
         "n_symbols",
         "n_exclamations",
+        "latin",
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(_STOP_FORMS))).alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: w.isin(stop_forms))).alias("n_stop_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
     )
     n_starts = F.size("h") - (WINDOW - 1)
@@ -123,6 +131,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     long_counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_exclamations", "n_lines", "n_stop_words"]
     return at.select(
         id_col,
+        "latin",
         *[F.col(c).cast("bigint") for c in long_counts],
         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"),
     )
@@ -137,7 +146,7 @@ def _broken(rule: Rule) -> Column:
         "symbols_per_word": F.col("n_symbols") / per_word,
         "exclamations_per_word": F.col("n_exclamations") / per_word,
         # One is added so that a short sentence without any passes.
-        "stop_word_share": (F.col("n_stop_words") + 1) / per_word,
+        "stop_word_share": F.when(F.col("latin"), (F.col("n_stop_words") + 1) / per_word).otherwise(1),
         "duplicate_lines_per_line": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
     value = ratios[rule.ratio]
