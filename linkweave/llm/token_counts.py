@@ -1,7 +1,7 @@
 """Counting subword tokens by dynamic programming over a trie of pre-tokens.
 
-A text is cut at its spaces into pre-tokens, each with the vocabulary's word
-marker in front. A pre-token's best segmentation under a unigram vocabulary is
+A text is cut before each run of spaces into pre-tokens, with the vocabulary's word
+marker for every space. A pre-token's best segmentation under a unigram vocabulary is
 the one with the highest sum of piece scores. The best score of a prefix does
 not depend on what follows, so pre-tokens with a common prefix share its
 scores: the distinct pre-tokens of a batch are visited in the order of a trie,
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 from linkweave.llm.vocabulary import MARKER, unigram_scores
 
 BYTE_PIECE = re.compile("<0x[0-9A-F]{2}>")
-# Distinct pre-tokens whose counts a task remembers before it starts afresh.
-REMEMBERED = 500_000
+PRE_TOKEN = re.compile(" *[^ ]+| +")
+# Size of the pre-tokens whose counts a task remembers before it starts afresh, with ENTRY bytes for each one besides
+# its characters. Text without spaces makes long ones.
+REMEMBERED_BYTES, ENTRY = 64 << 20, 120
+CHARS_AT_ONCE = 8 << 20  # of the texts whose pre-tokens are counted together
 IMPOSSIBLE = float("-inf")
 
 
@@ -38,6 +42,7 @@ class TokenCounter:
         # A character outside the vocabulary is spelled in bytes, at the lowest score for each.
         self.byte_score = min(scores.values())
         self.counts: dict[str, int] = {}
+        self.held = 0
 
     def add(self, words: Iterable[str]) -> None:
         """Store the token count of each word of ``words`` that is not known yet."""
@@ -45,7 +50,7 @@ class TokenCounter:
         best, tokens = [0.0], [0]  # of each prefix of the current trie path
         path = ""
         for word in sorted(words):
-            text = MARKER + word
+            text = word.replace(" ", MARKER)
             shared = 0
             for a, b in zip(path, text):
                 if a != b:
@@ -68,16 +73,24 @@ class TokenCounter:
                 tokens.append(count)
             path = text
             self.counts[word] = tokens[-1]
+            self.held += ENTRY + 2 * len(word)
 
     def count(self, texts: list[str | None]) -> list[int]:
         """The number of tokens in each text; none in a null or empty one."""
-        if len(self.counts) > REMEMBERED:
-            self.counts = {}
-        new: set[str] = set()
-        for text in texts:
-            new.update(text.split(" ") if text else ())
-        self.add(new.difference(self.counts))
-        return [sum(map(self.counts.__getitem__, text.split(" "))) if text else 0 for text in texts]
+        result: list[int] = []
+        while len(result) < len(texts):
+            if self.held > REMEMBERED_BYTES:
+                self.counts, self.held = {}, 0
+            size, part = 0, []
+            for text in texts[len(result) :]:
+                # Encoding puts a space before the first word.
+                part.append(PRE_TOKEN.findall(f" {text}") if text else [])
+                size += len(text or "")
+                if size > CHARS_AT_ONCE:
+                    break
+            self.add(set(chain.from_iterable(part)).difference(self.counts))
+            result += [sum(map(self.counts.__getitem__, words)) for words in part]
+        return result
 
 
 def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
