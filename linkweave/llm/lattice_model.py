@@ -5,8 +5,10 @@ pieces of an existing vocabulary in many ways; its probability is the sum over
 all of them, computed by a forward recursion in log space. The vocabulary's own
 unigram scores weight the segmentations of the training words first, and the
 piece counts that result, smoothed by the same scores, give the weights of the
-final model. Pieces and end together sum to one, so the scores are proper
-log-probabilities of whole texts.
+pieces. A word of the training documents has one more edge that spans it whole,
+weighted by its count; so the model goes on learning as documents are added, and
+pieces are left for what is new. The share of new words among the training tokens
+divides the probability between the two, and all words and the end sum to one.
 
 A word's probability is the same wherever it occurs. So distinct words are
 counted and scored once, in a table distributed by word. To bring the scores
@@ -36,8 +38,9 @@ from linkweave.llm.words import words_of
 from linkweave.session import run_folder
 
 FREQUENT = 1 << 20
-# Distinct words a task counts before it passes their counts on.
-COUNTED_AT_ONCE = 300_000
+# Size of the distinct words that a task counts before it passes their counts on, with ENTRY bytes for each one
+# besides its characters. Text without spaces makes long ones.
+COUNTED_BYTES, ENTRY = 48 << 20, 160
 END = "</s>"
 IMPOSSIBLE = float("-inf")
 
@@ -118,16 +121,20 @@ def _count_words(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
             words = pa.array(list(counts), pa.binary()).cast(pa.string())
             return pa.record_batch([words, pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
+        held = 0
         for batch in batches:
             for learn, text in zip(batch[0], batch[1]):
-                words = words_of(text.as_py())
+                words, before = words_of(text.as_py()), len(counts)
                 if learn.as_py():
                     counts.update(words)
                 else:
                     counts.update(dict.fromkeys(words, 0))
-                if len(counts) >= COUNTED_AT_ONCE:
+                # No more than all words of the text can be new.
+                held += sum(map(len, words)) + ENTRY * (len(counts) - before)
+                if held >= COUNTED_BYTES:
                     yield flush()
                     counts.clear()
+                    held = 0
         yield flush()
 
     return docs.select(training, text_col).mapInArrow(counted, "word string, n long")
@@ -168,13 +175,21 @@ def learn(
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     n_tokens, distinct = totals["n"] + n_ends, totals["distinct"] + (n_ends > 0)
     weights = _learn_pieces(counts, n_ends, unigram_scores(model))
-    end_score = weights.pop(END) / math.log(10)
+    end = math.exp(weights.pop(END))
+    starts = sum(math.exp(s) for p, s in weights.items() if p.startswith(MARKER))
+    # The share of tokens that were not new when they came, and what pieces say about the next token being the end.
+    seen = n_tokens / max(n_tokens + distinct, 1)
+    end_score = math.log10(seen * n_ends / max(n_tokens, 1) + (1 - seen) * end / (starts + end))
     all_weight = n_tokens + 0.5 * (distinct + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(weights)
         for batch in batches:
-            score = [lattice.log_probability(w) / math.log(10) for w in batch[0].to_pylist()]
+            score = []
+            for word, n in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                spelled = math.log(1 - seen) + lattice.log_probability(word)
+                whole = math.log(seen * n / n_tokens) if n else IMPOSSIBLE
+                score.append(_log_add(spelled, whole) / math.log(10))
             yield pa.record_batch([batch[0], batch[1], pa.array(score, pa.float64())], ["word", "n", "score"])
 
     counts.select("word", "n").mapInArrow(scored, "word string, n long, score double").withColumn(
