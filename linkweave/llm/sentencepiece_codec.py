@@ -5,8 +5,8 @@ normaliser with the word marker, the pieces with their unigram scores or BPE
 merges, and the byte fallback for unknown characters. The result is a string
 that Spark sends to the tasks.
 
-Where no piece of the model reaches across the start of a word, each word (with
-the spaces before it) encodes the same way everywhere. A task then encodes only
+Where no piece of the model reaches across the start of a word and texts are not
+normalised, each word (with the spaces before it) encodes the same way everywhere. A task then encodes only
 the distinct words of an Arrow batch, with the library's threads, and puts the
 texts together from them. Each of these words is also encoded by the
 SentencePiece library and decoded again; the columns ``parity`` and
@@ -33,11 +33,13 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 
 from linkweave.llm.vocabulary import MARKER, parse_model, read_model
 
-# Bounds on a task's memory: the words that one call of the library encodes, the distinct words
-# a task remembers, and the characters it encodes before it passes results on.
+# Bounds on a task's memory: the words that one call of the library encodes, the size of the distinct
+# words a task remembers (with ENTRY bytes for each one besides its characters and ids; text without
+# spaces makes long ones), and the characters it encodes before it passes results on.
 CALL_WORDS = 10_000
-REMEMBERED = 500_000
+REMEMBERED_BYTES, ENTRY = 96 << 20, 160
 SLICE_CHARS = 4_000_000
+NEVER = -1e6  # score of pieces that stand for no text
 # Threads of the library in each task; more than a task's share of the cores only cost memory.
 THREADS = 2
 
@@ -60,7 +62,10 @@ def build_tokenizer(model: bytes) -> str:
     spec, trainer = parsed.normalizer_spec, parsed.trainer_spec
     unknown = next(i for i, p in enumerate(parsed.pieces) if p.type == kinds.UNKNOWN)
     if trainer.model_type == model_pb2.TrainerSpec.UNIGRAM:
-        core = models.Unigram([(p.piece, p.score) for p in parsed.pieces], unknown, trainer.byte_fallback)
+        # Control and byte pieces keep their ids, but no text is ever cheapest to spell with them.
+        matched = (kinds.NORMAL, kinds.USER_DEFINED)
+        scores = [(p.piece, p.score if p.type in matched else NEVER) for p in parsed.pieces]
+        core = models.Unigram(scores, unknown, trainer.byte_fallback)
     elif trainer.model_type == model_pb2.TrainerSpec.BPE:
         normal = {p.piece: (i, p.score) for i, p in enumerate(parsed.pieces) if p.type == kinds.NORMAL}
         core = models.BPE(
@@ -91,10 +96,12 @@ def word_pattern(model: bytes) -> re.Pattern:
     """A pattern that cuts a text, with a space put before it, into parts that encode independently.
 
     Longer runs of spaces than the longest piece of spaces are filled from the
-    left. A model with pieces that span words leaves each text whole.
+    left. A model that has pieces that span words or normalises texts leaves each text whole.
     """
-    pieces = [p.piece for p in parse_model(model).pieces]
-    if any(MARKER in p.lstrip(MARKER) for p in pieces):
+    parsed = parse_model(model)
+    spec, pieces = parsed.normalizer_spec, [p.piece for p in parsed.pieces]
+    normalises = spec.remove_extra_whitespaces or spec.precompiled_charsmap or not spec.add_dummy_prefix
+    if normalises or any(MARKER in p.lstrip(MARKER) for p in pieces):
         return re.compile(".+", re.DOTALL)
     spaces = max((len(p) for p in pieces if not p.strip(MARKER)), default=1)
     return re.compile(f" {{{spaces}}}(?= )| *[^ ]+| +")
@@ -108,6 +115,7 @@ class Codec:
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.words = word_pattern(model)
         self.table: dict[str, bytes] = {}  # the ids of each word met so far, as 32-bit integers
+        self.held = 0
         self.differing: set[str] = set()
         self.lossy: set[str] = set()
 
@@ -127,8 +135,8 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, bool, bool]]:
         """``(ids, parity, lossless)`` for each text."""
-        if len(self.table) > REMEMBERED:
-            self.table, self.differing, self.lossy = {}, set(), set()
+        if self.held > REMEMBERED_BYTES:
+            self.table, self.held, self.differing, self.lossy = {}, 0, set(), set()
         distinct: set[str] = set()
         for text in texts:
             distinct.update(self.split(text))
@@ -136,6 +144,7 @@ class Codec:
         while words := list(islice(new, CALL_WORDS)):
             ids, same, whole = self.encode_words(words)
             self.table.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(words, ids))
+            self.held += sum(ENTRY + 2 * len(w) + 4 * len(i) for w, i in zip(words, ids))
             self.differing.update(w for w, ok in zip(words, same) if not ok)
             self.lossy.update(w for w, ok in zip(words, whole) if not ok)
         for text in texts:
