@@ -4,8 +4,8 @@ Three patterns catch secrets by shape: assignments to names such as
 ``password``, cloud access keys and long hexadecimal strings. Other secrets are
 random strings. Candidates are long runs of one character class; a window
 slides over each, and the Shannon entropy inside it is kept up to date from the
-counts of the character that enters and the one that leaves. A candidate is
-reported from its first to its last window above the class's threshold unless
+counts of the character that enters and the one that leaves. The parts of a
+candidate that windows above the class's threshold cover are reported unless
 the allow list knows it. Where a candidate holds a secret of known shape or a
 placeholder such as ``example``, the parts beside them are candidates of their
 own. The allow list never suppresses the three patterns.
@@ -51,26 +51,29 @@ CLASSES = (
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{24,}"), 24, 3.9),
     CharacterClass(re.compile(r"[0-9A-F]{32,}"), 32, 3.2),
 )
-# Strings that look random but are public: UUIDs, paths, rows of digits, plain words.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9=_/+-]+|[^0-9]+")
+# Strings that look random but are public: UUIDs, rows of digits, and paths and names made of plain words.
+ALLOWED = re.compile(
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9=_/+-]+"
+    r"|[=_/+-]*(([A-Z]?[a-z]{3,}|[A-Z]{3,}|[A-Za-z]{1,3}(?![A-Za-z]))[=_/+-]*)+"
+)
 # A placeholder makes the segment of a path or the side of an assignment around it public, not its neighbours.
 PLACEHOLDER = re.compile(r"EXAMPLE|example|XXXX|xxxx")
 SEGMENT = re.compile(r"[^/=]+")
 
 
-def random_span(text: str, window: int, threshold: float) -> tuple[int, int] | None:
-    """First start and last end of the windows of ``text`` whose entropy reaches ``threshold``.
+def random_spans(text: str, window: int, threshold: float) -> list[tuple[int, int]]:
+    """The parts of ``text`` covered by windows whose entropy reaches ``threshold``, as ``(start, end)``.
 
     With ``n`` counts ``c`` in a window of ``w`` characters the entropy is
     ``log2(w) - sum(c * log2(c)) / w``, and a step changes two of the counts.
     """
     if len(text) < window:
-        return None
+        return []
     weight = [0.0] + [c * log2(c) for c in range(1, window + 1)]
     counts = Counter(text[:window])
     total = sum(weight[c] for c in counts.values())
     limit = (log2(window) - threshold) * window
-    first = last = 0 if total <= limit else None
+    spans = [(0, window)] if total <= limit else []
     for i in range(window, len(text)):
         gone, new = text[i - window], text[i]
         if gone != new:
@@ -78,9 +81,12 @@ def random_span(text: str, window: int, threshold: float) -> tuple[int, int] | N
             counts[gone] -= 1
             counts[new] += 1
         if total <= limit:
-            last = i - window + 1
-            first = last if first is None else first
-    return None if first is None else (first, last + window)
+            start = i - window + 1
+            if spans and start <= spans[-1][1]:
+                spans[-1] = (spans[-1][0], i + 1)
+            else:
+                spans.append((start, i + 1))
+    return spans
 
 
 def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -120,9 +126,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         for m in candidate.finditer(text):
             for start, end in open_parts(text, *m.span(), known):
                 part = text[start:end]
-                found = None if ALLOWED.fullmatch(part) else random_span(part, window, threshold)
-                if found:
-                    random.append((start + found[0], start + found[1]))
+                if not ALLOWED.fullmatch(part):
+                    random += [(start + a, start + b) for a, b in random_spans(part, window, threshold)]
     return sorted(spans + [(start, 3, end) for start, end in joined(random)])
 
 
