@@ -143,7 +143,10 @@ def test_incremental_entropy_equals_direct():
         return -sum(s.count(c) / len(s) * math.log2(s.count(c) / len(s)) for c in set(s))
 
     high = [i for i in range(len(text) - 23) if entropy(text[i : i + 24]) >= 3.8]
-    assert secret_scan.random_span(text, 24, 3.8) == (high[0], high[-1] + 24)
+    covered = {i for start in high for i in range(start, start + 24)}
+    spans = secret_scan.random_spans(text, 24, 3.8)
+    assert {i for start, end in spans for i in range(start, end)} == covered
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_lattice_sums_all_segmentations():
@@ -176,9 +179,12 @@ def test_token_counts_equal_best_segmentation(spark):
             for s, n in [best(text[i:])])
 
     words = ["", "a", "ab", "abab", "bab", "baab"]
+    scores["▁▁▁"] = -3.0
     counter = token_counts.TokenCounter(scores)
     assert counter.count([*words, None]) == [0, *[-best("▁" + w)[1] for w in words[1:]], 0]
     assert counter.count([" ".join(words[1:])]) == [sum(-best("▁" + w)[1] for w in words[1:])]
+    for text in ("a   ab", "  a", "a    ", "    "):
+        assert counter.count([text]) == [-best("▁" + text.replace(" ", "▁"))[1]]
     assert counter.count(["é"]) == [3]
     assert len(unigram_scores(read_model())) > 30_000
 
