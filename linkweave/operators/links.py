@@ -45,14 +45,9 @@ def redirect_map(redirect: DataFrame, page: DataFrame) -> DataFrame:
         p,
         (F.col("rd_namespace") == F.col("page_namespace")) & (F.col("rd_title") == F.col("page_title")),
     )
-    # The destination (namespace, title) is a function of page_id, so keeping
-    # it in the distinct changes nothing but lets the aggregation reuse the
-    # join's partitioning instead of shuffling again.
-    return (
-        joined.select("rd_namespace", "rd_title", F.col("rd_from").alias("alias_id"), "page_id")
-        .distinct()
-        .select("alias_id", "page_id")
-    )
+    # Distinct id pairs are shuffled apart from the join, which leaves adaptive execution
+    # free to split the join where very many redirects name one destination.
+    return joined.select(F.col("rd_from").alias("alias_id"), "page_id").distinct()
 
 
 def link_targets(linktarget: DataFrame, page: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from linkweave.operators import links, stats
 from linkweave.operators.edges import pairs_to_edges
 from linkweave.plans.components import LABEL_CTES, report_rows
 from linkweave.plans.graph import WikiGraph
-from linkweave.plans.links import LINK_CTES
+from linkweave.plans.links import LINK_CTES, PAGE_LINKS_SQL, REDIRECT_MAP_SQL
 from linkweave.sources import schemas_io
-from linkweave.sources.tables import load_edges, load_wiki
+from linkweave.sources.tables import load_edges, load_wiki, store_by_key
 from linkweave.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,10 @@ MAX_ROUNDS = 1000
 
 PARQUET_ROUNDTRIP_SQL = """
 SELECT page_id, page_title, page_namespace, page_content_model, page_is_redirect FROM page"""
+BACKLINKS_JOB_SQL = f"""
+WITH named AS (SELECT DISTINCT src, dst FROM ({PAGE_LINKS_SQL}) WHERE src IS NOT NULL), aliases AS ({REDIRECT_MAP_SQL})
+SELECT dst AS page_id, src AS from_id, dst AS linked_id FROM named
+UNION SELECT a.page_id, n.src, n.dst FROM named n JOIN aliases a ON a.alias_id = n.dst"""
 JSON_LINES_ROUNDTRIP_SQL = "SELECT lt_id, lt_title, lt_namespace FROM linktarget"
 ARTICLE_PROFILE_JOB_SQL = "WITH RECURSIVE" + LINK_CTES + "," + LABEL_CTES + """
 SELECT p.page_id, p.page_title,
@@ -126,6 +130,24 @@ def article_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return run_article_profile(WikiGraph.load(spark, root), Workspace.fresh(spark, "article-profile"))
 
 
+def store_backlinks(graph: WikiGraph, ws: Workspace, table: str = "backlinks") -> DataFrame:
+    """Store ``(page_id, from_id, linked_id)``: each page with the pages that link to it, also by way of a redirect.
+
+    ``linked_id`` is the page that the link names: the page itself, or a redirect to it.
+    """
+    named = graph.targets.where(F.col("page_namespace") == graph.namespace).select("lt_id", F.col("page_id").alias("linked_id"))
+    redirected = named.join(graph.hop, F.col("linked_id") == F.col("alias_id")).select("lt_id", "page_id", "linked_id")
+    counted = named.select("lt_id", F.col("linked_id").alias("page_id"), "linked_id").union(redirected)
+    links_from = graph.tables.pagelinks.select("pl_target_id", F.col("pl_from").alias("from_id")).where("from_id IS NOT NULL")
+    found = links_from.join(counted, F.col("pl_target_id") == F.col("lt_id")).select("page_id", "from_id", "linked_id")
+    return store_by_key(found.distinct(), table, ws.path(table), "page_id", "from_id")
+
+
+def backlinks_job(spark: SparkSession, root: str) -> DataFrame:
+    """What links to each page, stored so that one page's rows are read without the rest."""
+    return store_backlinks(WikiGraph.load(spark, root), Workspace.fresh(spark, "backlinks"))
+
+
 def mutual_links_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage one: mutual links written to a fresh workspace and read back."""
     return run_mutual_links(spark, root, Workspace.fresh(spark, "mutual-links-job"))

@@ -63,9 +63,13 @@ def approx_top_linked_pages(spark: SparkSession, root: str, share: float = HEAVY
 def sampled_reciprocity(
     spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Reciprocity estimated from a Bernoulli sample of resolved links."""
+    """Reciprocity estimated from a sample of resolved links: those whose ends hash low enough with ``seed``.
+
+    The same links are chosen in every run, however rows are dealt to tasks.
+    """
     g = WikiGraph.load(spark, root)
-    sample = links.links_with_return(g.link_bag).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    sample = links.links_with_return(g.link_bag).where(place < fraction)
     return sample.agg(
         F.count(F.lit(1)).alias("n_sampled"), F.avg(F.col("returned").cast("double")).alias("reciprocity")
     )

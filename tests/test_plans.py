@@ -2,6 +2,8 @@
 
 import pytest
 
+from linkweave.session import run_folder
+from linkweave.sources.tables import store_by_key
 from linkweave.plans import degrees, links
 
 
@@ -24,3 +26,18 @@ def test_pagelinks_scan_reads_two_columns(spark, small):
 def test_namespace_filter_reaches_scan(spark, small):
     text = plan_text(links.mutual_links(spark, small))
     assert "EqualTo(page_namespace,0)" in text
+
+
+def test_table_stored_by_key_needs_no_shuffle(spark):
+    path = f"{run_folder(spark, 'by-key')}/rows"
+    rows = spark.range(5000).selectExpr("if(id < 2000, 7, id) AS page", "id AS other")  # one frequent key
+    stored = store_by_key(rows, "rows_by_page", path, "page", "other")
+    assert stored.count() == 5000 and stored.where("page = 7").count() == 2000
+    assert "Exchange" not in plan_text(stored.groupBy("page").count())
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")  # plans name the buckets only then
+    try:
+        assert "SelectedBucketsCount: 1 out of" in plan_text(stored.where("page = 7"))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    store_by_key(rows.limit(10), "rows_by_page", f"{path}-new", "page", "other")
+    assert spark.table("rows_by_page").count() == 10
