@@ -121,7 +121,7 @@ def test_word_and_end_probabilities_sum_to_one(spark):
     assert words["cc"].score < words["aa"].score < words["b"].score
 
 
-def test_learned_words_beat_the_plain_frequencies(spark):
+def test_scores_stay_close_to_plain_frequencies(spark):
     rng = random.Random(6)
     known = [f"{a}{b}" for a in ("sun", "rain", "wind", "snow") for b in ("day", "fall", "light", "storm", "drift")]
     texts = [" ".join(rng.choices(known, k=40) + [rng.choice(known) + rng.choice("sxyz")]) for _ in range(80)]
