@@ -11,6 +11,7 @@ publish at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +56,24 @@ class Releases:
             raise FileNotFoundError(f"release {number} under {self.root} has no dataset {name}")
         return self.spark.read.parquet(*paths[name])
 
-    def publish(self, datasets: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> int:
+    def publish(
+        self,
+        datasets: dict[str, DataFrame],
+        added: dict[str, DataFrame] | None = None,
+        check: Callable[[], None] | None = None,
+    ) -> int:
         """Publish a release with new ``datasets`` and with the rows ``added`` to others; returns its number.
 
         Datasets of the current release that neither names are part of the new one as they are.
+        ``check`` is called once all rows are written; if it raises an error nothing is published.
         """
         number, paths = self._paths()
         folder = f"{self.root}/{number + 1}-{uuid.uuid4().hex[:12]}"  # not that of a job that stopped half-way
         for name, rows in {**datasets, **(added or {})}.items():
             rows.write.parquet(f"{folder}/{name}")
             paths[name] = ([] if name in datasets else paths.get(name, [])) + [f"{folder}/{name}"]
+        if check:
+            check()
         return self._record(number + 1, paths)
 
     def restore(self, release: int) -> int:
