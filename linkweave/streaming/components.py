@@ -1,22 +1,19 @@
 """Connected-component labels maintained while edges arrive as a stream.
 
-Labels are kept as an append-only table of ``(vertex, component)`` rows,
-written per micro-batch; a vertex's current label is the smallest it has
-been given, so appending a smaller label is an upsert and labels only ever
-decrease.
+Labels are kept as a log of ``(vertex, component)`` rows, written per
+micro-batch; a vertex's current label is the smallest it has been given, so
+appending a smaller label is an upsert and labels only ever decrease.
 
 For each micro-batch the new edges are lifted to the current labels of their
 ends (a new vertex is its own label), components of that small label graph
 are found with the batch components operator, and every vertex whose label
-was merged into a smaller one gets a new row. The batch's rows go to a folder
-named after the batch id and replace any earlier attempt, and the query
-checkpoint records source progress, so a restart neither loses nor repeats
-input.
+was merged into a smaller one gets a new row. A repeated batch adds the
+same rows again, and the query checkpoint records source progress, so a restart
+neither loses nor repeats input.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,25 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 from linkweave import schemas
 from linkweave.operators import components as cc
 from linkweave.operators.edges import clean_edges
+from linkweave.streaming.batch_log import BatchLog
 
 LABEL_SCHEMA = "vertex long, component long"
 
 
-def current_labels(spark: SparkSession, labels_path: str, before_batch: int | None = None) -> DataFrame:
-    """Each vertex with its smallest label so far (empty before the first batch).
+def _label_log(spark: SparkSession, labels_path: str) -> BatchLog:
+    return BatchLog(spark, labels_path, LABEL_SCHEMA, lambda log: log.groupBy("vertex").agg(F.min("component").alias("component")))
 
-    With ``before_batch`` only earlier batches count, so a batch that is
-    repeated after a failure does not read the rows it is about to replace.
-    """
-    try:
-        log = spark.read.schema(f"{LABEL_SCHEMA}, batch_id long").parquet(labels_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], LABEL_SCHEMA)
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
-    return log.groupBy("vertex").agg(F.min("component").alias("component"))
+
+def current_labels(spark: SparkSession, labels_path: str) -> DataFrame:
+    """Each vertex with its smallest label so far (empty before the first batch)."""
+    return _label_log(spark, labels_path).read()
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, labels_path: str, batch_id: int) -> None:
@@ -50,9 +40,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, labels_path: str, batch_i
     edges = clean_edges(batch)
     if edges.isEmpty():
         return
-    labels = current_labels(spark, labels_path, before_batch=batch_id)
-    update = cc.merge_edges(spark, labels, edges)
-    update.write.mode("overwrite").parquet(f"{labels_path}/batch_id={batch_id}")
+    log = _label_log(spark, labels_path)
+    log.write(cc.merge_edges(spark, log.start_batch(batch_id), edges), batch_id)
 
 
 def start_components_stream(

@@ -5,43 +5,33 @@ targets and redirects is stored once when the stream starts. Each arriving link
 row is resolved by joins with these tables, and a streaming aggregation remembers
 which directions of each page pair have been seen. A batch writes the pairs that
 are mutual by then and were not written before; late, reordered or repeated rows
-change nothing. The batch's pairs go to a folder named after the batch id and
-replace any earlier attempt, so a restart neither loses nor repeats a pair.
+change nothing. Rows of a repeated batch count once, so a restart neither
+loses nor repeats a pair.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkweave import schemas
 from linkweave.operators import links
 from linkweave.sources.tables import read_table
 from linkweave.sources.workspace import Workspace
+from linkweave.streaming.batch_log import BatchLog
 
 PAIR_SCHEMA = "page_a long, page_b long"
 
 
-def read_pairs(spark: SparkSession, output_path: str, before_batch: int | None = None) -> DataFrame:
-    """The pairs written so far by the stream, or only those of batches before ``before_batch``."""
-    try:
-        stored = spark.read.schema(f"{PAIR_SCHEMA}, batch_id long").parquet(output_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    if before_batch is not None:
-        stored = stored.where(F.col("batch_id") < before_batch)
-    return stored.select("page_a", "page_b")
+def read_pairs(spark: SparkSession, output_path: str) -> DataFrame:
+    """The pairs written so far by the stream."""
+    return BatchLog(spark, output_path, PAIR_SCHEMA).read()
 
 
 def add_pairs(spark: SparkSession, batch: DataFrame, output_path: str, batch_id: int) -> None:
     """Store the pairs of one batch that no earlier batch has stored."""
-    earlier = read_pairs(spark, output_path, before_batch=batch_id)
-    new = batch.join(earlier, ["page_a", "page_b"], "left_anti")
-    new.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+    log = BatchLog(spark, output_path, PAIR_SCHEMA)
+    log.write(batch.join(log.start_batch(batch_id), ["page_a", "page_b"], "left_anti"), batch_id)
 
 
 def start_mutual_links_stream(

@@ -1,12 +1,16 @@
 """Chains of any length, and runs that are repeated or resumed."""
 
+import random
+
 from linkweave.operators import components as cc
 from linkweave.operators.redirects import final_destinations
 from linkweave.plans.links import mutual_links
 from linkweave.session import run_folder
 from linkweave.sources.tables import read_table
+from linkweave.streaming import batch_log
 from linkweave.streaming.components import current_labels, merge_batch
 from linkweave.streaming.mutual_links import read_pairs, start_mutual_links_stream
+from tests.helpers import bfs_labels
 
 
 def edges(spark, rows):
@@ -28,6 +32,19 @@ def test_repeated_stream_batch_changes_nothing(spark):
         assert dict(map(tuple, current_labels(spark, path).collect())) == expected
 
 
+def test_streams_read_a_snapshot_and_the_batches_after_it(spark, monkeypatch):
+    monkeypatch.setattr(batch_log, "SPAN", 3)
+    path, rng, rows = run_folder(spark, "labels"), random.Random(8), []
+    for batch in range(8):
+        new = [(rng.randrange(60), rng.randrange(60)) for _ in range(6)]
+        rows += new
+        for _ in range(1 + (batch in (3, 4))):  # the first batch after a snapshot and a later one are repeated
+            merge_batch(spark, edges(spark, new), path, batch)
+        assert dict(map(tuple, current_labels(spark, path).collect())) == bfs_labels(rows)
+    files = current_labels(spark, path).inputFiles()
+    assert any("/snapshot_6-" in f for f in files) and all("/snapshot_6-" in f or "/since_6/" in f for f in files)
+
+
 def test_resume_passes_over_checkpoints_of_other_edges(spark):
     folder = run_folder(spark, "shared-checkpoints")
     cc.label_components(spark, edges(spark, [(i, i + 1) for i in range(12)]), shortcut_labels=False, checkpoint_dir=folder)
