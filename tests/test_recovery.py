@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from linkweave.operators import components as cc
 from linkweave.operators.redirects import final_destinations
 from linkweave.plans.links import mutual_links
@@ -54,7 +56,9 @@ def test_resume_passes_over_checkpoints_of_other_edges(spark):
     assert run.first_round == 4 and set(map(tuple, run.labels.collect())) == {(v, 100) for v in range(100, 109)}
 
 
-def test_restarted_link_stream_adds_each_pair_once(spark, small):
+@pytest.mark.parametrize("span", [1, batch_log.SPAN])
+def test_restarted_link_stream_adds_each_pair_once(spark, small, span, monkeypatch):
+    monkeypatch.setattr(batch_log, "SPAN", span)
     folder = run_folder(spark, "arriving")
     rows = read_table(spark, small, "pagelinks")
     for part in (rows.where("pl_from % 2 = 0"), rows.where("pl_from % 2 = 1"), rows):
