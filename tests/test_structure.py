@@ -50,6 +50,18 @@ def test_vertices_within_steps(spark, graph):
     assert len(got) == 200 and all(abs(r.n / 40_201 - 1) < 0.1 for r in got)
 
 
+def test_sketches_stay_small_behind_a_hub(spark, tmp_path, monkeypatch):
+    # 2,000 vertices lead to a hub that leads to 3,000 others; each of these leads to one more.
+    links = spark.range(2000).selectExpr("id AS src", "5000L AS dst").union(
+        spark.range(3000).selectExpr("5000L AS src", "10000 + id AS dst")).union(
+        spark.range(3000).selectExpr("10000 + id AS src", "20000 + id AS dst"))
+    monkeypatch.setattr(structure, "run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    got = {r.vertex: r.n for r in structure.within_steps(spark, links).collect()}
+    assert len(got) == 8001 and all(abs(got[v] / 6002 - 1) < 0.1 for v in range(2000))
+    stored = spark.read.parquet(str(tmp_path / "within-steps" / "2")).where("vertex < 2000")
+    assert stored.selectExpr("max(length(sketch)) AS n").first().n < 200
+
+
 def test_page_rank_settles(spark, graph):
     edges, ahead, table = graph
     vertices = {v for e in edges for v in e}
