@@ -51,7 +51,7 @@ from pyspark.sql import types as T
 
 from linkweave.operators.checkpoints import edges_key, latest_checkpoint, record_checkpoint
 from linkweave.operators.contraction import connected_components
-from linkweave.operators.edges import adjacency, clean_edges, symmetric_edges, vertex_set
+from linkweave.operators.edges import adjacency, both_ways, clean_edges, symmetric_edges, vertex_set
 from linkweave.session import run_folder
 
 log = logging.getLogger(__name__)
@@ -115,8 +115,9 @@ def shortcut(state: DataFrame, named: DataFrame) -> DataFrame:
 
 def propagate_once(edges: DataFrame) -> DataFrame:
     """Labels after one plain round from the initial labels."""
-    labels = initial_labels(edges)
-    return propagate(adjacency(edges), labels, labels).select("vertex", "component")
+    # Each label is still the vertex itself, so the neighbours' ids are what a vertex receives.
+    received = both_ways(clean_edges(edges)).groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("component"))
+    return received.select("vertex", F.least("vertex", "component").alias("component"))
 
 
 def first_round_changes(edges: DataFrame) -> DataFrame:

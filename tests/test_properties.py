@@ -62,3 +62,10 @@ def test_depth_is_hop_distance(spark):
     got = {r["component"]: (r["depth"], r["size"]) for r in cc.component_depths(run).collect()}
     # Component {2, 3, 5, 7, 9}: 2 is smallest; 3 is three hops away via 9 and 7.
     assert got == {2: (3, 5), 10: (1, 2)}
+
+
+def test_first_round_needs_no_join(spark):
+    edges = spark.createDataFrame([(1, 2), (3, 2), (3, 3), (4, 4), (None, 5)], EDGES)
+    assert dict(map(tuple, cc.propagate_once(edges).collect())) == {1: 1, 2: 1, 3: 2, 4: 4}
+    for rows in (cc.propagate_once(edges),):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
