@@ -51,7 +51,7 @@ from pyspark.sql import types as T
 
 from linkweave.operators.checkpoints import edges_key, latest_checkpoint, record_checkpoint
 from linkweave.operators.contraction import connected_components
-from linkweave.operators.edges import adjacency, both_ways, clean_edges, symmetric_edges, vertex_set
+from linkweave.operators.edges import both_ways, clean_edges, symmetric_edges, vertex_set
 from linkweave.session import run_folder
 
 log = logging.getLogger(__name__)
@@ -122,9 +122,7 @@ def propagate_once(edges: DataFrame) -> DataFrame:
 
 def first_round_changes(edges: DataFrame) -> DataFrame:
     """One row: how many labels the first round moves (vertices with a smaller neighbour)."""
-    labels = initial_labels(edges)
-    moved = propagate(adjacency(edges), labels, labels)
-    return moved.agg(F.count_if(F.col("component") != F.col("prev")).alias("n_changed"))
+    return propagate_once(edges).agg(F.count_if(F.col("component") != F.col("vertex")).alias("n_changed"))
 
 
 @dataclass

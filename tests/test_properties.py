@@ -67,5 +67,6 @@ def test_depth_is_hop_distance(spark):
 def test_first_round_needs_no_join(spark):
     edges = spark.createDataFrame([(1, 2), (3, 2), (3, 3), (4, 4), (None, 5)], EDGES)
     assert dict(map(tuple, cc.propagate_once(edges).collect())) == {1: 1, 2: 1, 3: 2, 4: 4}
-    for rows in (cc.propagate_once(edges),):
+    assert cc.first_round_changes(edges).first().n_changed == 2
+    for rows in (cc.propagate_once(edges), cc.first_round_changes(edges)):
         assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
