@@ -22,15 +22,17 @@ Scale notes:
   of one round per hop. Both steps read only materialised tables, so each
   round runs its message join once. ``shortcut_labels=False`` gives the plain rule, whose round ``k`` labels
   are the smallest id within ``k`` hops.
-* **Hot vertices.** A hub's label is joined with all of its edges and a large
-  component's label is shared by many vertices. Both sit on the big side of
-  the join, where adaptive execution splits skewed partitions; the per-vertex
+* **Edges stay put.** The edge list is dealt out by ``src`` once and kept so, and
+  only labels travel. Plain rounds store just the labels that fell. They are looked up in
+  the last complete table, which is kept dealt out by vertex in the same way.
+* **Hot vertices.** The edges of the few vertices that more than one in ``HOT_SHARE``
+  edges leave are not dealt out by ``src``; their labels are broadcast. The per-vertex
   minimum combines map-side before its shuffle. No component is ever gathered
   into one task.
 * **Lineage and failures.** The symmetric edge list is written once per run
   and every round's labels are stored on shared storage and read back, so
-  plans never grow across rounds. Only the edge list is cached, and it can be
-  read again, so a lost executor costs at most the current round. Every ``checkpoint_every``
+  plans never grow across rounds. What is cached can be read
+  again, so a lost executor costs at most the current round. Every ``checkpoint_every``
   rounds the labels go to ``<checkpoint_dir>/iteration_<n>`` (other rounds to
   ``rounds/round_<n>``); a small manifest records each checkpoint only after
   it is fully written, so a restarted job resumes from the latest complete
@@ -50,7 +52,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkweave.operators.checkpoints import edges_key, latest_checkpoint, record_checkpoint
-from linkweave.operators.contraction import connected_components
+from linkweave.operators.contraction import HOT_SHARE, connected_components
 from linkweave.operators.edges import both_ways, clean_edges, symmetric_edges, vertex_set
 from linkweave.session import run_folder
 
@@ -66,38 +68,64 @@ def initial_labels(edges: DataFrame) -> DataFrame:
     return vertex_set(edges).select("vertex", F.col("vertex").alias("component"))
 
 
-def propagate(neighbours: DataFrame, labels: DataFrame, senders: DataFrame, hook: bool = False) -> DataFrame:
-    """One round: ``(vertex, component, prev[, settled])`` with the new and previous label.
+class Neighbours:
+    """Directed ``(src, dst)`` pairs, dealt out by ``src`` once so that a round moves labels only."""
 
-    ``neighbours`` holds directed ``(src, dst)`` pairs, ``labels`` every
-    vertex's label and ``senders`` the labels worth sending (all of them, or
-    only those that changed last round). With ``hook`` a sender that moved
+    def __init__(self, edges: DataFrame):
+        self.parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edges = edges.where(F.col("src") != F.col("dst"))
+        degree = edges.groupBy("src").agg(F.count("*").alias("n"))
+        often = degree.where(F.col("n") > max(edges.count() // HOT_SHARE, HOT_SHARE))
+        self.hot = [r["src"] for r in often.collect()]
+        self.of_hot = edges.where(F.col("src").isin(self.hot))
+        self.dealt = edges.where(~F.col("src").isin(self.hot)).repartition(self.parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def dealt_out(self, labels: DataFrame) -> DataFrame:
+        """``labels`` dealt out by vertex as the edges are by ``src``, and kept so."""
+        return labels.repartition(self.parts, "vertex").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def messages(self, senders: DataFrame) -> DataFrame:
+        """``(vertex, component)``: the labels of ``senders`` as their neighbours receive them."""
+        sent = senders.select(F.col("vertex").alias("src"), "component")
+        received = self.dealt.join(sent, "src")
+        if self.hot:
+            few = F.broadcast(sent.where(F.col("src").isin(self.hot)))
+            received = received.unionByName(self.of_hot.join(few, "src"))
+        return received.select(F.col("dst").alias("vertex"), "component")
+
+
+def propagate(messages: DataFrame, labels: DataFrame, senders: DataFrame, hook: bool = False) -> DataFrame:
+    """One round: ``(vertex, component, prev, settled)`` with the new and previous label.
+
+    ``labels`` holds every vertex's label and the round in which it last changed,
+    ``messages`` the labels that vertices receive. With ``hook`` a sender that moved
     from label ``p`` to ``c`` also offers ``c`` to vertex ``p``: both name
-    vertices of one component, so ``p`` may adopt the smaller id. A
-    ``settled`` column on ``labels`` (the round a label last changed) is
-    carried through unchanged.
+    vertices of one component, so ``p`` may adopt the smaller id.
     """
-    extra = ["settled"] if "settled" in labels.columns else []
-    nulls = [F.lit(None).cast(T.LongType()).alias("prev")] + [
-        F.lit(None).cast(T.IntegerType()).alias(c) for c in extra
-    ]
-    msgs = neighbours.join(
-        senders.select(F.col("vertex").alias("src"), F.col("component").alias("_msg")), "src"
-    ).select(F.col("dst").alias("vertex"), F.col("_msg").alias("component"), *nulls)
-    own = labels.select("vertex", "component", F.col("component").alias("prev"), *extra)
-    candidates = own.unionByName(msgs)
+    own = labels.select("vertex", "component", F.col("component").alias("prev"), "settled")
+    candidates = own.unionByName(messages, allowMissingColumns=True)
     if hook and "prev" in senders.columns:
-        offers = senders.where(F.col("prev").isNotNull() & (F.col("component") < F.col("prev"))).select(
-            F.col("prev").alias("vertex"), "component", *nulls
-        )
-        candidates = candidates.unionByName(offers)
+        offers = senders.where(F.col("component") < F.col("prev")).select(F.col("prev").alias("vertex"), "component")
+        candidates = candidates.unionByName(offers, allowMissingColumns=True)
     return candidates.groupBy("vertex").agg(
-        F.min("component").alias("component"),
-        F.min("prev").alias("prev"),
-        *[F.max(c).alias(c) for c in extra],
+        F.min("component").alias("component"), F.min("prev").alias("prev"), F.max("settled").alias("settled")
     )
 
 
+def lowered(messages: DataFrame, labels: DataFrame, since: DataFrame | None) -> DataFrame:
+    """``(vertex, component, prev)`` of the vertices whose label falls in a plain round.
+
+    Labels are those of ``labels``, or the smallest in ``since`` where that has the vertex.
+    """
+    if since is not None:
+        messages = messages.unionByName(since.select("vertex", "component", F.col("component").alias("prev")), allowMissingColumns=True)
+    else:
+        messages = messages.withColumn("prev", F.lit(None).cast("bigint"))
+    best = messages.groupBy("vertex").agg(F.min("component").alias("component"), F.min("prev").alias("prev"))
+    known = best.join(labels.select("vertex", F.col("component").alias("_label")), "vertex")
+    return known.select("vertex", "component", F.least("prev", "_label").alias("prev")).where(F.col("component") < F.col("prev"))
+
+
 def shortcut(state: DataFrame, named: DataFrame) -> DataFrame:
     """Lower each label to the label its vertex held in ``named`` (pointer jumping).
 
@@ -113,6 +141,13 @@ def shortcut(state: DataFrame, named: DataFrame) -> DataFrame:
     )
 
 
+def updated(labels: DataFrame, since: DataFrame) -> DataFrame:
+    """``(vertex, component, settled)``: ``labels`` with those that fell ``since``."""
+    last = since.groupBy("vertex").agg(F.min("component").alias("_component"), F.max("settled").alias("_settled"))
+    new = [F.coalesce(f"_{c}", c).alias(c) for c in ("component", "settled")]
+    return labels.join(last, "vertex", "left").select("vertex", *new)
+
+
 def propagate_once(edges: DataFrame) -> DataFrame:
     """Labels after one plain round from the initial labels."""
     # Each label is still the vertex itself, so the neighbours' ids are what a vertex receives.
@@ -190,7 +225,7 @@ def label_components(
     edge_path = f"{folder}/edges"
     (clean_edges(edges).distinct() if directed else symmetric_edges(edges)).write.mode("overwrite").parquet(edge_path)
     stored = spark.read.parquet(edge_path)
-    neighbours = stored.where(F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
+    neighbours = Neighbours(stored)
     key = edges_key(stored)
     start = latest_checkpoint(spark, folder, key) if resume else None
     if start:
@@ -201,7 +236,9 @@ def label_components(
         round_no = 0
         vertices = vertex_set(stored) if directed else stored.select(F.col("src").alias("vertex")).distinct()
         labels = vertices.select("vertex", F.col("vertex").alias("component"), F.lit(0).alias("settled"))
-    senders = labels
+    if not shortcut_labels:
+        labels = neighbours.dealt_out(labels)
+    senders, since = labels, None
     first_round = round_no + 1
     changes: list[int] = []
     checkpoints: list[str] = []
@@ -209,24 +246,21 @@ def label_components(
 
     while True:
         round_no += 1
-        state = propagate(neighbours, labels, senders, hook=shortcut_labels and not directed)
+        due = round_no % checkpoint_every == 0
+        received = neighbours.messages(senders)
         if shortcut_labels:
-            state = shortcut(state, labels)
-        moved = F.col("component") != F.col("prev")
-        state = state.select(
-            "vertex",
-            "component",
-            "prev",
-            moved.alias("moved"),
-            F.when(moved, F.lit(round_no)).otherwise(F.col("settled")).alias("settled"),
-        )
+            state = shortcut(propagate(received, labels, senders, hook=not directed), labels)
+            moved = F.col("component") != F.col("prev")
+            settled = F.when(moved, F.lit(round_no)).otherwise(F.col("settled")).alias("settled")
+            state = state.select("vertex", "component", "prev", moved.alias("moved"), settled)
+        else:
+            state = lowered(received, labels, since).select("*", F.lit(True).alias("moved"), F.lit(round_no).alias("settled"))
         # One job per round computes the labels, stores them and counts the
         # moved ones; the next round plans against the stored copy only.
         seen = Observation(f"components_round_{round_no}")
         state = state.observe(seen, F.count_if(F.col("moved")).alias("n_changed"))
-        if round_no % checkpoint_every == 0:
+        if due and shortcut_labels:
             state = _write_checkpoint(spark, state, folder, round_no, key)
-            checkpoints.append(f"{folder}/iteration_{round_no}")
         else:
             path = f"{folder}/rounds/round_{round_no}"
             state.write.mode("overwrite").parquet(path)
@@ -234,8 +268,17 @@ def label_components(
         n_changed = int(seen.get["n_changed"])
         changes.append(n_changed)
         log.info("components round %d: %d labels changed", round_no, n_changed)
-        labels = state.select("vertex", "component", "settled")
         senders = state.where("moved").select("vertex", "component", "prev")
+        if shortcut_labels:
+            labels = state.select("vertex", "component", "settled")
+        else:
+            since = state if since is None else since.unionByName(state)
+        if due:
+            if not shortcut_labels:
+                state, before = _write_checkpoint(spark, updated(labels, since), folder, round_no, key), labels
+                labels, since = neighbours.dealt_out(state), None
+                before.unpersist()
+            checkpoints.append(f"{folder}/iteration_{round_no}")
         if n_changed == 0:
             converged = True
             break
@@ -245,7 +288,11 @@ def label_components(
             warnings.warn(message, RoundLimitWarning, stacklevel=2)
             break
 
-    neighbours.unpersist()
+    if since is not None:
+        updated(labels, since).write.mode("overwrite").parquet(f"{folder}/rounds/last")
+        state = spark.read.parquet(f"{folder}/rounds/last")
+    labels.unpersist()
+    neighbours.dealt.unpersist()
     return LabelRun(state, round_no, converged, changes, first_round, checkpoints)
 
 

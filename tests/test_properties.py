@@ -64,6 +64,22 @@ def test_depth_is_hop_distance(spark):
     assert got == {2: (3, 5), 10: (1, 2)}
 
 
+@pytest.mark.parametrize("plain", [True, False])
+def test_labels_of_hubs_reach_all_neighbours(spark, monkeypatch, plain):
+    monkeypatch.setattr(cc, "HOT_SHARE", 3)
+    edges = [(50, v) for v in range(20, 50)] + [(7, v) for v in range(30, 60)] + [(100, 101), (101, 102)]
+    run = cc.label_components(spark, spark.createDataFrame(edges, EDGES), shortcut_labels=not plain)
+    assert dict(map(tuple, run.labels.collect())) == bfs_labels(edges)
+    assert not plain or run.changes == changes_per_round(edges)
+
+
+def test_plain_rounds_store_only_labels_that_fell(spark, tmp_path):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(10)] + [(i, 100) for i in range(101, 140)], EDGES)
+    run = cc.label_components(spark, edges, shortcut_labels=False, checkpoint_dir=str(tmp_path), max_rounds=20)
+    stored = [spark.read.parquet(f"{tmp_path}/rounds/round_{n + 1}").count() for n in range(run.rounds)]
+    assert stored == run.changes == [49, 9, 8, 7, 6, 5, 4, 3, 2, 1, 0]
+
+
 def test_first_round_needs_no_join(spark):
     edges = spark.createDataFrame([(1, 2), (3, 2), (3, 3), (4, 4), (None, 5)], EDGES)
     assert dict(map(tuple, cc.propagate_once(edges).collect())) == {1: 1, 2: 1, 3: 2, 4: 4}
