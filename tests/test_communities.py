@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkweave.operators import centrality, communities
@@ -99,6 +100,15 @@ def test_path_shares_from_sampled_starts(spark):
     assert {v for v in got if got[v] > 0.2} == {0, 1, 2}
 
 
+def test_path_searches_leave_most_of_a_large_component_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(centrality, "run_folder", lambda *_: str(tmp_path / "run"))
+    tree = spark.createDataFrame([((v - 1) // 10, v) for v in range(1, 11111)], EDGES)
+    got = {r.vertex: r.path_share for r in centrality.path_shares(spark, tree, starts=40).collect()}
+    assert got[0] == pytest.approx(0.9, abs=0.08) and max(got, key=got.get) == 0
+    # Following each start through the whole component would store a row for each vertex and start.
+    assert sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet")) < 40 * len(got) / 2
+
+
 def test_graphs_without_edges(spark):
     none = spark.createDataFrame([], EDGES)
     assert communities.communities(spark, none).count() == 0
