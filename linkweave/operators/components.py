@@ -73,7 +73,6 @@ class Neighbours:
 
     def __init__(self, edges: DataFrame):
         self.parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        edges = edges.where(F.col("src") != F.col("dst"))
         degree = edges.groupBy("src").agg(F.count("*").alias("n"))
         often = degree.where(F.col("n") > max(edges.count() // HOT_SHARE, HOT_SHARE))
         self.hot = [r["src"] for r in often.collect()]
@@ -84,14 +83,14 @@ class Neighbours:
         """``labels`` dealt out by vertex as the edges are by ``src``, and kept so."""
         return labels.repartition(self.parts, "vertex").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def messages(self, senders: DataFrame) -> DataFrame:
-        """``(vertex, component)``: the labels of ``senders`` as their neighbours receive them."""
-        sent = senders.select(F.col("vertex").alias("src"), "component")
+    def messages(self, senders: DataFrame, sends: str = "component") -> DataFrame:
+        """``(vertex, component)``: the labels of ``senders``, or what ``sends`` names, as their neighbours receive them."""
+        sent = senders.select(F.col("vertex").alias("src"), sends)
         received = self.dealt.join(sent, "src")
         if self.hot:
             few = F.broadcast(sent.where(F.col("src").isin(self.hot)))
             received = received.unionByName(self.of_hot.join(few, "src"))
-        return received.select(F.col("dst").alias("vertex"), "component")
+        return received.select(F.col("dst").alias("vertex"), sends)
 
 
 def propagate(messages: DataFrame, labels: DataFrame, senders: DataFrame, hook: bool = False) -> DataFrame:
@@ -225,7 +224,7 @@ def label_components(
     edge_path = f"{folder}/edges"
     (clean_edges(edges).distinct() if directed else symmetric_edges(edges)).write.mode("overwrite").parquet(edge_path)
     stored = spark.read.parquet(edge_path)
-    neighbours = Neighbours(stored)
+    neighbours = Neighbours(stored.where("src != dst"))
     key = edges_key(stored)
     start = latest_checkpoint(spark, folder, key) if resume else None
     if start:

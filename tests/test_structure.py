@@ -76,6 +76,13 @@ def test_page_rank_settles(spark, graph):
     assert got == pytest.approx(rank, rel=1e-3) and sum(got.values()) == pytest.approx(1)
 
 
+def test_page_rank_rounds_leave_out_pages_that_pass_nothing_on(spark, tmp_path, monkeypatch):
+    links = spark.createDataFrame([(1, 2), (2, 1), *[(1, v) for v in range(10, 60)], *[(v, 2) for v in range(60, 90)]], "src long, dst long")
+    monkeypatch.setattr(structure, "run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    assert structure.page_rank(spark, links).count() == 82
+    assert {r.vertex for r in spark.read.parquet(str(tmp_path / "rank" / "1")).collect()} == {1, 2}
+
+
 def test_core_numbers(spark, graph):
     both = {(a, b) for a, b in graph[0]} | {(b, a) for a, b in graph[0]}
     core, left, k = {}, {v for v, _ in both}, 0
