@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkweave.operators.components import Neighbours
 from linkweave.operators.contraction import HOT_SHARE, LAST_EDGES, connected_components, look_up
 from linkweave.session import run_folder
 
@@ -34,29 +35,43 @@ ROUNDS = 12  # rounds of moves before communities become vertices
 LEAST_GAIN = 1e-4  # modularity that a level must add
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """``rows`` with the vertex in ``column`` replaced by its name in ``names``, or kept if it has none."""
-    counts = rows.groupBy(F.col(column).alias("vertex")).count()
-    often = counts.where(F.col("count") > max(rows.count() // HOT_SHARE, HOT_SHARE))
-    hot = often.join(names, "vertex", "left").select("vertex", F.coalesce("name", "vertex"))
-    return look_up(rows, column, names, dict(hot.collect()))
+def _renamed(rows: DataFrame, column: str, names: DataFrame, vertices: DataFrame, n_edges: int) -> DataFrame:
+    """``rows`` with the vertex in ``column`` replaced by its name in ``names``, or kept if it has none.
+
+    ``vertices`` ``(vertex, degree)`` are those that ``column`` names, each in ``degree`` rows at most.
+    """
+    often = vertices.where(F.col("degree") > max(2 * n_edges // HOT_SHARE, HOT_SHARE))
+    often = [r["vertex"] for r in often.collect()]
+    known = names.where(F.col("vertex").isin(often)).select("vertex", "name").collect() if often else []
+    return look_up(rows, column, names, dict(zip(often, often)) | dict(known))
 
 
-def _moved(links: DataFrame, members: DataFrame, n_edges: int, number: int) -> DataFrame:
-    """``members`` ``(vertex, degree, name)`` after the moves of round ``number``; ``name`` is the community."""
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-    near = _renamed(both, "dst", members.select("vertex", "name")).select(F.col("src").alias("vertex"), F.col("dst").alias("near"), "weight")
-    own = members.select("vertex", F.col("name").alias("near"), F.lit(0).cast("bigint").alias("weight"))
-    options = near.unionByName(own).groupBy("vertex", "near").agg(F.sum("weight").alias("weight"))
-    totals = members.groupBy(F.col("name").alias("vertex")).agg(F.sum("degree").alias("name"))
-    options = _renamed(options.withColumn("total", F.col("near")), "total", totals).join(members, "vertex")
+def _moved(near: Neighbours, members: DataFrame, n_edges: int, number: int) -> DataFrame:
+    """``(vertex, degree, name)`` after the moves of round ``number``; ``name`` is the community.
 
-    stays = F.col("near") == F.col("name")
-    others = F.col("total") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * others / (2.0 * n_edges)
+    ``members`` has these columns and ``total``, the degrees in the community added up. It is dealt out
+    as the links of ``near`` are, so only what vertices tell their neighbours is shuffled.
+    """
+    told = near.messages(members.select("vertex", F.col("name").alias("near"), "total"), "near", "total")
     gives, takes = (F.xxhash64(F.lit(number), c) % 2 == 0 for c in ("name", "near"))
-    best = options.where(stays | (gives & ~takes)).groupBy("vertex", "degree")
-    return best.agg(F.max_by("near", F.struct(gain.alias("gain"), stays.alias("stays"), (-F.col("near")).alias("order"))).alias("name"))
+
+    def chosen(told: DataFrame, members: DataFrame) -> DataFrame:
+        options = told.groupBy("vertex", "near").agg(F.sum("weight").alias("weight"), F.min("total").alias("near_total"))
+        options = options.join(members.where(gives), "vertex")
+        stays = F.col("near") == F.col("name")
+        others = F.col("near_total") - F.when(stays, F.col("degree")).otherwise(0)
+        gain = F.col("weight") - F.col("degree") * others / (2.0 * n_edges)
+        order = F.struct(gain.alias("gain"), stays.alias("stays"), (-F.col("near")).alias("order"), "near")
+        best = options.where(stays | ~takes).groupBy("vertex").agg(F.max(order).alias("best"))
+        # A vertex may have no neighbour in its own community.
+        alone = F.lit(0) - F.col("degree") * (F.col("total") - F.col("degree")) / (2.0 * n_edges)
+        name = F.when(F.col("best.gain") > alone, F.col("best.near")).otherwise(F.col("name"))
+        return members.join(best, "vertex", "left").select("vertex", "degree", name.alias("name"))
+
+    is_hot = F.col("vertex").isin(near.hot)
+    moved = chosen(told.where(~is_hot).repartition(near.parts, "vertex"), members.where(~is_hot))
+    # What a hub is told is added up before it is brought together.
+    return moved.unionByName(chosen(told.where(is_hot), F.broadcast(members.where(is_hot)))) if near.hot else moved
 
 
 def _move_singly(near: list[dict[int, int]], degree: np.ndarray, n_edges: int) -> list[int]:
@@ -132,14 +147,20 @@ def communities(spark: SparkSession, edges: DataFrame) -> DataFrame:
     vertices, seen = stored(degree, "vertices_0", squares)
     level, modularity = 0, -(seen["squares"] or 0) / (2 * max(n_edges, 1)) ** 2
     while n_links > LAST_EDGES:
-        members = vertices.withColumn("name", F.col("vertex"))
+        near = Neighbours(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")))
+        members, grown = vertices.withColumn("name", F.col("vertex")), vertices
         for number in range(ROUNDS):
-            members = stored(_moved(links, members, n_edges, number), f"members_{level + 1}_{number}")[0]
+            totals = grown.select("vertex", F.col("degree").alias("name"))
+            known = near.dealt_out(_renamed(members.withColumn("total", F.col("name")), "total", totals, grown, n_edges))
+            members = stored(_moved(near, known, n_edges, number), f"members_{level + 1}_{number}")[0]
+            known.unpersist()
+            grown = members.groupBy(F.col("name").alias("vertex")).agg(F.sum("degree").alias("degree"))
+            grown, seen = stored(grown, f"vertices_{level + 1}_{number}", squares)
+        near.dealt.unpersist()
         names = members.select("vertex", "name")
-        merged = _renamed(_renamed(links, "src", names), "dst", names).where("src != dst")
+        merged = _renamed(_renamed(links, "src", names, vertices, n_edges), "dst", names, vertices, n_edges).where("src != dst")
         merged = merged.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(F.sum("weight").alias("weight"))
         merged, between = stored(merged, f"links_{level + 1}", F.sum("weight").alias("weight"))
-        grown, seen = stored(members.groupBy(F.col("name").alias("vertex")).agg(F.sum("degree").alias("degree")), f"vertices_{level + 1}", squares)
         reached = 1 - (between["weight"] or 0) / n_edges - seen["squares"] / (2 * n_edges) ** 2
         log.info("communities level %d: modularity %.4f, %d of %d links left", level + 1, reached, between["n"], n_links)
         if reached < modularity + LEAST_GAIN:
@@ -154,10 +175,14 @@ def communities(spark: SparkSession, edges: DataFrame) -> DataFrame:
         labels = stored(last.mapInArrow(_settle(n_edges), "vertex long, name long"), "settled")[0]
     for earlier in range(level, 0, -1):
         names = spark.read.parquet(f"{folder}/members_{earlier}_{ROUNDS - 1}").select("vertex", "name")
-        labels = stored(_renamed(names, "name", labels), f"labels_{earlier}")[0]
+        named = spark.read.parquet(f"{folder}/vertices_{earlier}_{ROUNDS - 1}")
+        labels = stored(_renamed(names, "name", labels, named, n_edges), f"labels_{earlier}")[0]
 
     # Moves can leave a community in parts that no edge joins; each part is better off by itself.
-    inside = _renamed(_renamed(edges.select("src", "dst", F.col("src").alias("a"), F.col("dst").alias("b")), "a", labels), "b", labels)
+    vertices = spark.read.parquet(f"{folder}/vertices_0")
+    inside = edges.select("src", "dst", F.col("src").alias("a"), F.col("dst").alias("b"))
+    for end in ("a", "b"):
+        inside = _renamed(inside, end, labels, vertices, n_edges)
     parts = connected_components(spark, inside.where("a = b").select("src", "dst"))
-    whole = spark.read.parquet(f"{folder}/vertices_0").join(parts, "vertex", "left")
+    whole = vertices.join(parts, "vertex", "left")
     return whole.select("vertex", F.coalesce("component", "vertex").alias("community"))

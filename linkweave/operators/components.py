@@ -69,9 +69,13 @@ def initial_labels(edges: DataFrame) -> DataFrame:
 
 
 class Neighbours:
-    """Directed ``(src, dst)`` pairs, dealt out by ``src`` once so that a round moves labels only."""
+    """Directed ``(src, dst)`` pairs, dealt out by ``src`` once so that a round moves labels only.
+
+    Further columns of ``edges`` go with each message.
+    """
 
     def __init__(self, edges: DataFrame):
+        self.carried = [c for c in edges.columns if c not in ("src", "dst")]
         self.parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         degree = edges.groupBy("src").agg(F.count("*").alias("n"))
         often = degree.where(F.col("n") > max(edges.count() // HOT_SHARE, HOT_SHARE))
@@ -83,14 +87,15 @@ class Neighbours:
         """``labels`` dealt out by vertex as the edges are by ``src``, and kept so."""
         return labels.repartition(self.parts, "vertex").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def messages(self, senders: DataFrame, sends: str = "component") -> DataFrame:
+    def messages(self, senders: DataFrame, *sends: str) -> DataFrame:
         """``(vertex, component)``: the labels of ``senders``, or what ``sends`` names, as their neighbours receive them."""
-        sent = senders.select(F.col("vertex").alias("src"), sends)
+        sends = sends or ("component",)
+        sent = senders.select(F.col("vertex").alias("src"), *sends)
         received = self.dealt.join(sent, "src")
         if self.hot:
             few = F.broadcast(sent.where(F.col("src").isin(self.hot)))
             received = received.unionByName(self.of_hot.join(few, "src"))
-        return received.select(F.col("dst").alias("vertex"), sends)
+        return received.select(F.col("dst").alias("vertex"), *sends, *self.carried)
 
 
 def propagate(messages: DataFrame, labels: DataFrame, senders: DataFrame, hook: bool = False) -> DataFrame:

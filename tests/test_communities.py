@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from linkweave.operators import centrality, communities
+from linkweave.operators import centrality, communities, components
 
 from tests.helpers import adjacency, bfs_labels
 
@@ -54,6 +54,30 @@ def test_division_is_near_the_best_one(spark, seed):
     assert {**{v: v for v in label}, **bfs_labels([e for e in edges if label[e[0]] == label[e[1]]])} == label
 
 
+def test_rounds_leave_the_links_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(communities, "LAST_EDGES", 40)
+    rng = random.Random(8)
+    edges = {(a, b) for a in range(60) for b in range(a + 1, 60) if a // 12 == b // 12 and rng.random() < 0.6}
+    table = spark.createDataFrame(sorted(edges | {(0, v) for v in range(12, 60, 2)}), EDGES).localCheckpoint()
+
+    def found(group):
+        spark.sparkContext.setJobGroup(group, group)
+        rows = communities.communities(spark, table).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return {r.vertex: r.community for r in rows}, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    label, n_jobs = found("plain")
+    # Counting all links anew for each look-up of a round took 335 jobs.
+    assert n_jobs < 270
+    # The hub may belong anywhere.
+    groups = {frozenset(v for v in label if v and label[v] == c) for c in label.values()}
+    assert groups == {frozenset(range(max(a, 1), a + 12)) for a in range(0, 60, 12)}
+    # The hub's links take another way, to the same result.
+    for module in (communities, components):
+        monkeypatch.setattr(module, "HOT_SHARE", 20)
+    assert found("hub apart")[0] == label
+
+
 def exact_shares(edges):
     """Path shares from the paths between each pair of vertices, counted from both ends."""
     near, steps, paths = adjacency(edges), {}, {}
