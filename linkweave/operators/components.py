@@ -24,7 +24,8 @@ Scale notes:
   are the smallest id within ``k`` hops.
 * **Edges stay put.** The edge list is dealt out by ``src`` once and kept so, and
   only labels travel. Plain rounds store just the labels that fell. They are looked up in
-  the last complete table, which is kept dealt out by vertex in the same way.
+  the last complete table, which is kept dealt out by vertex in the same way. Without a
+  ``checkpoint_dir`` a new complete table is stored only when one label in ``FEW`` has fallen.
 * **Hot vertices.** The edges of the few vertices that more than one in ``HOT_SHARE``
   edges leave are not dealt out by ``src``; their labels are broadcast. The per-vertex
   minimum combines map-side before its shuffle. No component is ever gathered
@@ -58,6 +59,8 @@ from linkweave.session import run_folder
 
 log = logging.getLogger(__name__)
 
+FEW = 8  # labels are stored anew once one in so many has fallen
+
 
 class RoundLimitWarning(UserWarning):
     """Propagation stopped at its round limit before the labels settled."""
@@ -145,9 +148,14 @@ def shortcut(state: DataFrame, named: DataFrame) -> DataFrame:
     )
 
 
+def latest(since: DataFrame) -> DataFrame:
+    """``(vertex, component, settled)`` with the last of the labels that each vertex fell to."""
+    return since.groupBy("vertex").agg(F.min("component").alias("component"), F.max("settled").alias("settled"))
+
+
 def updated(labels: DataFrame, since: DataFrame) -> DataFrame:
     """``(vertex, component, settled)``: ``labels`` with those that fell ``since``."""
-    last = since.groupBy("vertex").agg(F.min("component").alias("_component"), F.max("settled").alias("_settled"))
+    last = latest(since).toDF("vertex", "_component", "_settled")
     new = [F.coalesce(f"_{c}", c).alias(c) for c in ("component", "settled")]
     return labels.join(last, "vertex", "left").select("vertex", *new)
 
@@ -240,8 +248,10 @@ def label_components(
         round_no = 0
         vertices = vertex_set(stored) if directed else stored.select(F.col("src").alias("vertex")).distinct()
         labels = vertices.select("vertex", F.col("vertex").alias("component"), F.lit(0).alias("settled"))
+    n_vertices = n_since = 0
     if not shortcut_labels:
         labels = neighbours.dealt_out(labels)
+        n_vertices = labels.count()
     senders, since = labels, None
     first_round = round_no + 1
     changes: list[int] = []
@@ -276,8 +286,16 @@ def label_components(
         if shortcut_labels:
             labels = state.select("vertex", "component", "settled")
         else:
-            since = state if since is None else since.unionByName(state)
-        if due:
+            fallen = state.select("vertex", "component", "settled")
+            since = fallen if since is None else since.unionByName(fallen)
+            n_since += n_changed
+        if due and not shortcut_labels and not checkpoint_dir and n_since * FEW < n_vertices:
+            # Nobody resumes this run, so the few labels that fell are kept apart from the rest.
+            path = f"{folder}/rounds/since_{round_no}"
+            latest(since).write.mode("overwrite").parquet(path)
+            since = spark.read.parquet(path)
+        elif due:
+            n_since = 0
             if not shortcut_labels:
                 state, before = _write_checkpoint(spark, updated(labels, since), folder, round_no, key), labels
                 labels, since = neighbours.dealt_out(state), None

@@ -3,6 +3,7 @@
 import random
 import warnings
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkweave.operators import components as cc
@@ -86,3 +87,16 @@ def test_first_round_needs_no_join(spark):
     assert cc.first_round_changes(edges).first().n_changed == 2
     for rows in (cc.propagate_once(edges), cc.first_round_changes(edges)):
         assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plain_rounds_store_settled_labels_seldom(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cc, "run_folder", lambda *_: str(tmp_path / "run"))
+    chain = [(v, v + 1) for v in range(16)]
+    pairs = [(v, v + 1) for v in range(100, 4100, 2)]
+    run = cc.label_components(spark, spark.createDataFrame(chain + pairs, "src long, dst long"), shortcut_labels=False)
+    assert run.changes == [2016, *range(15, -1, -1)]
+    got = {r.vertex: (r.component, r.settled) for r in run.state.collect()}
+    assert got == {v: (0, v) for v in range(17)} | {v: (v - v % 2, v % 2) for v in range(100, 4100)}
+    # Both directions of the edges, the first labels that fell, and two complete tables.
+    stored = sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet"))
+    assert stored < 4 * len(got)
