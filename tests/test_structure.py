@@ -95,6 +95,14 @@ def test_core_numbers(spark, graph):
     assert {r.vertex: r.core for r in got} == core
 
 
+def test_core_rounds_leave_out_pages_lowered_to_one(spark, tmp_path, monkeypatch):
+    links = [*[(0, v) for v in range(1, 6)], (10, 11), (10, 12), (11, 12), (12, 13)]
+    monkeypatch.setattr(structure, "run_folder", lambda spark, purpose: str(tmp_path / purpose))
+    got = structure.core_numbers(spark, spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long"))
+    assert {r.vertex: r.core for r in got.collect()} == {**dict.fromkeys([*range(6), 13], 1), **dict.fromkeys([10, 11, 12], 2)}
+    assert {r.vertex for r in spark.read.parquet(str(tmp_path / "cores" / "1")).collect()} == {10, 11, 12}
+
+
 def test_graphs_without_edges(spark):
     none = spark.createDataFrame([], "src long, dst long")
     for measure in (structure.strong_components, structure.core_numbers, structure.page_rank):
