@@ -18,6 +18,7 @@ from linkweave.operators.edges import pairs_to_edges
 from linkweave.plans.components import LABEL_CTES, report_rows
 from linkweave.plans.graph import WikiGraph
 from linkweave.plans.links import LINK_CTES, PAGE_LINKS_SQL, REDIRECT_MAP_SQL
+from linkweave.session import small_tasks
 from linkweave.sources import schemas_io
 from linkweave.sources.tables import load_edges, load_wiki, store_by_key
 from linkweave.sources.workspace import Workspace
@@ -140,7 +141,8 @@ def store_backlinks(graph: WikiGraph, ws: Workspace, table: str = "backlinks") -
     counted = named.select("lt_id", F.col("linked_id").alias("page_id"), "linked_id").union(redirected)
     links_from = graph.tables.pagelinks.select("pl_target_id", F.col("pl_from").alias("from_id")).where("from_id IS NOT NULL")
     found = links_from.join(counted, F.col("pl_target_id") == F.col("lt_id")).select("page_id", "from_id", "linked_id")
-    return store_by_key(found.distinct(), table, ws.path(table), "page_id", "from_id")
+    with small_tasks(ws.spark, graph.tables.pagelinks.count()) as n_tasks:
+        return store_by_key(found.distinct(), table, ws.path(table), "page_id", "from_id", n_tasks)
 
 
 def backlinks_job(spark: SparkSession, root: str) -> DataFrame:

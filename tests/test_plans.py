@@ -2,9 +2,11 @@
 
 import pytest
 
+from linkweave import session
 from linkweave.session import run_folder
 from linkweave.sources.tables import store_by_key
-from linkweave.plans import degrees, links
+from linkweave.sources.workspace import Workspace
+from linkweave.plans import degrees, jobs, links
 
 
 def plan_text(df) -> str:
@@ -41,3 +43,20 @@ def test_table_stored_by_key_needs_no_shuffle(spark):
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     store_by_key(rows.limit(10), "rows_by_page", f"{path}-new", "page", "other")
     assert spark.table("rows_by_page").count() == 10
+
+
+@pytest.mark.parametrize("query", [jobs.backlinks_job])
+def test_number_of_tasks_grows_with_the_links(spark, small, query, monkeypatch):
+    setting, seen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    for owner, name in ((Workspace, "write"), (jobs, "store_by_key")):
+
+        def noted(*args, _store=getattr(owner, name), **kwargs):
+            seen.append(int(spark.conf.get(setting, "1")))
+            return _store(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, noted)
+    query(spark, small)
+    n_rows = spark.read.parquet(f"{small}/pagelinks.parquet").count()
+    assert n_rows > 1000 and seen == [-(-n_rows // 100)]
+    assert spark.conf.get(setting, "1") == "1"
