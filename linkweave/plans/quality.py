@@ -17,6 +17,7 @@ from linkweave.functions.titles import normalize_title
 from linkweave.operators import links
 from linkweave.plans.graph import WikiGraph
 from linkweave.plans.links import LINK_CTES
+from linkweave.session import small_tasks
 from linkweave.sources import tables
 from linkweave.sources.workspace import Workspace
 
@@ -121,9 +122,11 @@ def unknown_link_targets(spark: SparkSession, root: str) -> DataFrame:
     unknown = pagelinks.where(F.col("pl_target_id").isNotNull()).join(known, "pl_target_id", "left_anti")
     # Rows per (target, source) first, so that no task counts all sources of a hot target.
     per_source = unknown.groupBy("pl_target_id", "pl_from").agg(F.count(F.lit(1)).alias("n"))
-    return per_source.groupBy("pl_target_id").agg(
+    counted = per_source.groupBy("pl_target_id").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count("pl_from").alias("n_sources")
     )
+    with small_tasks(spark, pagelinks.count()):
+        return Workspace.fresh(spark, "unknown-targets").materialize(counted, "unknown_targets")
 
 
 def _unmatched_targets(linktarget: DataFrame, page: DataFrame) -> DataFrame:
