@@ -284,9 +284,11 @@ def link_quarantine(spark: SparkSession, root: str) -> DataFrame:
     workspace; the quarantined rows are returned from the written copy.
     """
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    classified = classify_links(WikiGraph.load(spark, root)).withColumn("status", status)
+    g = WikiGraph.load(spark, root)
+    classified = classify_links(g).withColumn("status", status)
     ws = Workspace.fresh(spark, "quarantine")
-    ws.write(classified, "checked_links", partition_by=("status",))
+    with small_tasks(spark, g.tables.pagelinks.count()):
+        ws.write(classified, "checked_links", partition_by=("status",))
     return ws.read("checked_links").where(F.col("status") == "quarantined").drop("status")
 
 

@@ -45,7 +45,7 @@ def test_table_stored_by_key_needs_no_shuffle(spark):
     assert spark.table("rows_by_page").count() == 10
 
 
-@pytest.mark.parametrize("query", [quality.unknown_link_targets, jobs.backlinks_job])
+@pytest.mark.parametrize("query", [quality.unknown_link_targets, quality.link_quarantine, jobs.backlinks_job])
 def test_number_of_tasks_grows_with_the_links(spark, small, query, monkeypatch):
     setting, seen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
